@@ -237,3 +237,84 @@ def aggregate_by_spec(df: DataFrame, spec: dict[str, str | Sequence[str]]) -> Da
                 raise ValueError(f"unknown aggregate {name!r}")
             exprs.append(AGGREGATES[name](col_of(column)).alias(f"{name}_{column}"))
     return df.agg(*exprs)
+
+
+def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Per column, before and after exact-duplicate removal: rows_raw, rows,
+    present, null_fraction, distinct_values, mean, stddev, min, max, skewness
+    and, for ``key`` only, key_surplus (present minus distinct values).
+
+    The table is grouped once by all its columns (copies are pre-counted per
+    partition).  Moments come from one aggregate over the distinct rows and
+    distinct counts from a second one; the two small per-column results are
+    joined on the column name, and Spark reuses the grouping's shuffle for
+    both instead of recomputing it.  Keeping the distinct counts apart means
+    the ordinary statistics are not pushed through the row expansion that
+    several distinct counts need.
+    """
+    from tidemark.operators.keys import COPIES, distinct_rows_with_copies
+
+    cols = df.columns
+    grouped = distinct_rows_with_copies(df)
+    moments = grouped.agg(
+        F.sum(COPIES).cast("bigint").alias("rows_raw"),
+        F.count(F.lit(1)).alias("rows"),
+        *[
+            agg
+            for i, c in enumerate(cols)
+            for agg in (
+                F.count(col_of(c)).alias(f"present_{i}"),
+                F.avg(col_of(c)).alias(f"mean_{i}"),
+                F.stddev_samp(col_of(c)).alias(f"stddev_{i}"),
+                F.min(col_of(c)).cast("double").alias(f"min_{i}"),
+                F.max(col_of(c)).cast("double").alias(f"max_{i}"),
+                F.skewness(col_of(c)).alias(f"skewness_{i}"),
+            )
+        ],
+    )
+    per_column = _rows_of(
+        moments,
+        [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col("rows_raw"),
+                F.col("rows"),
+                F.col(f"present_{i}").alias("present"),
+                (F.lit(1.0) - F.try_divide(F.col(f"present_{i}"), F.col("rows"))).alias(
+                    "null_fraction"
+                ),
+                F.col(f"mean_{i}").alias("mean"),
+                F.col(f"stddev_{i}").alias("stddev"),
+                F.col(f"min_{i}").alias("min"),
+                F.col(f"max_{i}").alias("max"),
+                F.col(f"skewness_{i}").alias("skewness"),
+            )
+            for i, c in enumerate(cols)
+        ],
+    )
+    distinct = _rows_of(
+        grouped.agg(*[F.count_distinct(col_of(c)).alias(f"distinct_{i}") for i, c in enumerate(cols)]),
+        [
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(f"distinct_{i}").alias("distinct_values")
+            )
+            for i, c in enumerate(cols)
+        ],
+    )
+    surplus = F.when(
+        F.col("column_name") == F.lit(key), F.col("present") - F.col("distinct_values")
+    ).cast("bigint")
+    return per_column.join(distinct, "column_name").select(
+        "column_name",
+        "rows_raw",
+        "rows",
+        "present",
+        "null_fraction",
+        "distinct_values",
+        "mean",
+        "stddev",
+        "min",
+        "max",
+        "skewness",
+        surplus.alias("key_surplus"),
+    )

@@ -47,8 +47,9 @@ def fit_outcome_model(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     *,
-    max_iter: int = 100,
+    max_iter: int = 30,
     reg_param: float = 0.0,
+    tol: float = 1e-4,
 ) -> PipelineModel:
     """Fit imputation, encoding and a logistic regression on ``train``."""
     stages = [
@@ -83,6 +84,7 @@ def fit_outcome_model(
             predictionCol="_prediction",
             maxIter=max_iter,
             regParam=reg_param,
+            tol=tol,
         )
     )
     prepared = _prepared(train, numeric, categorical).withColumn(

@@ -275,14 +275,18 @@ def quality_report(
     """
     df = award_winners(spark, folder)
     unit = F.col("unit_id")
-    rest = [col_of(c) for c in df.columns if c != "unit_id"]
+    grouped = distinct_rows_with_copies(df)
+    # Distinct records without the id: a scalar subquery over the same
+    # grouping, so the main aggregate keeps a single distinct count.
+    ignoring_id = grouped.select(*[col_of(c) for c in df.columns if c != "unit_id"]).distinct()
+    records_ignoring_id = ignoring_id.select(F.count(F.lit(1))).scalar()
     distinct_ids = F.count_distinct(unit)
     rows = F.count(F.lit(1))
     fractions = [
         (F.lit(1.0) - F.try_divide(F.count(col_of(c)), rows)).alias(f"null_fraction_{c}")
         for c in df.columns[null_columns]
     ]
-    return distinct_rows_with_copies(df).agg(
+    return grouped.agg(
         F.sum(COPIES).cast("bigint").alias("rows_raw"),
         (distinct_ids + F.coalesce(F.max(unit.isNull().cast("int")), F.lit(0))).alias(
             "distinct_id_values_raw"
@@ -290,7 +294,7 @@ def quality_report(
         rows.alias("rows"),
         F.count(unit).alias("present_ids"),
         distinct_ids.alias("distinct_ids"),
-        F.count_distinct(F.struct(*rest)).alias("records_ignoring_id"),
+        records_ignoring_id.alias("records_ignoring_id"),
         *fractions,
     )
 

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
 from tidemark.operators.frequency import crosstab
-from tidemark.operators.keys import COPIES, distinct_rows_with_copies, drop_exact_duplicates, key_audit as audit_key
+from tidemark.operators.keys import drop_exact_duplicates, key_audit as audit_key
 from tidemark.operators.layout import cluster_by_key, partition_profile as profile_partitions
 from tidemark.operators.profile import (
     aggregate_by_spec,
+    column_quality,
     describe,
     first_by_key,
     moment_panel as panel,
@@ -152,46 +153,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: rows before and after duplicate removal, presence, distinct
     values, mean, deviation, extremes and skewness, plus the key surplus.
 
-    The table is grouped once by all columns; rows before removal are the
-    sum of copies and every statistic after removal is taken over the
-    distinct rows, all in a single aggregate.
+    The table is read with its declared schema and grouped once by all
+    columns; rows before removal are the sum of copies and every statistic
+    after removal is taken over the distinct rows.
     """
-    df = card_accounts(spark, folder)
-    cols = df.columns
-    aggs = [F.sum(COPIES).cast("bigint").alias("rows_raw"), F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        x = col_of(c)
-        aggs += [
-            F.count(x).alias(f"present_{i}"),
-            F.count_distinct(x).alias(f"distinct_{i}"),
-            F.avg(x).alias(f"mean_{i}"),
-            F.stddev_samp(x).alias(f"stddev_{i}"),
-            F.min(x).cast("double").alias(f"min_{i}"),
-            F.max(x).cast("double").alias(f"max_{i}"),
-            F.skewness(x).alias(f"skewness_{i}"),
-        ]
-    one = distinct_rows_with_copies(df).agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        present, distinct = F.col(f"present_{i}"), F.col(f"distinct_{i}")
-        surplus = (present - distinct) if c == KEY else F.lit(None).cast("bigint")
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("rows_raw"),
-                F.col("rows"),
-                present.alias("present"),
-                (F.lit(1.0) - F.try_divide(present, F.col("rows"))).alias("null_fraction"),
-                distinct.alias("distinct_values"),
-                F.col(f"mean_{i}").alias("mean"),
-                F.col(f"stddev_{i}").alias("stddev"),
-                F.col(f"min_{i}").alias("min"),
-                F.col(f"max_{i}").alias("max"),
-                F.col(f"skewness_{i}").alias("skewness"),
-                surplus.alias("key_surplus"),
-            )
-        )
-    return one.select(F.inline(F.array(*rows)))
+    return column_quality(card_accounts(spark, folder), key=KEY)
 
 
 # ---------------------------------------------------------------- segments
@@ -337,7 +303,10 @@ def risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     sides); the model is fitted on training rows only and every held-out
     row, missing features included, gets a probability ``score``.
     """
-    df = deduplicated(spark, folder)
+    # The fit makes several passes (imputation, category index, optimiser);
+    # a reliable checkpoint in the shared checkpoint folder keeps them from
+    # repeating the duplicate-removal shuffle.
+    df = deduplicated(spark, folder).checkpoint(eager=True)
     held_out = keyed_test_rows(F.col(KEY))
     train = df.filter(~held_out)
     test = df.filter(held_out)
