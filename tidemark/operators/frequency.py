@@ -76,10 +76,6 @@ def _cells_by_row(df: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def _cell(label: str) -> Column:
-    return F.coalesce(F.try_element_at(F.col("_cells"), F.lit(label)), F.lit(0).cast("bigint"))
-
-
 def crosstab(
     df: DataFrame, row: str, column: str, values: Sequence[object] | None = None
 ) -> DataFrame:
@@ -88,15 +84,18 @@ def crosstab(
     The first column is ``<row>_<column>`` and holds the row label as text;
     each further column counts the rows with that pair, 0 when there are
     none.  ``values`` fixes the column labels (and skips finding them).
-    Rows come ordered by the row label as text.
+    Rows come ordered by the row label as text.  Each cell is a conditional
+    count in one grouped aggregate, so the table costs a single shuffle of
+    partial counts.
     """
     labels = (
         crosstab_labels(df, column) if values is None else [str(v) for v in values]
     )
     name = f"{row}_{column}"
+    col_label = crosstab_label(col_of(column))
     return (
-        _cells_by_row(df, row, column)
-        .select(F.col("_row").alias(name), *[_cell(v).alias(v) for v in labels])
+        df.groupBy(crosstab_label(col_of(row)).alias(name))
+        .agg(*[F.count_if(col_label == F.lit(v)).alias(v) for v in labels])
         .orderBy(name)
     )
 
@@ -113,9 +112,11 @@ def crosstab_cells(
     labels = (
         crosstab_labels(df, column) if values is None else [str(v) for v in values]
     )
-    cells = F.array(
-        *[F.struct(F.lit(v).alias(column), _cell(v).alias("n")) for v in labels]
-    )
+    def cell(label: str) -> Column:
+        count = F.try_element_at(F.col("_cells"), F.lit(label))
+        return F.coalesce(count, F.lit(0).cast("bigint"))
+
+    cells = F.array(*[F.struct(F.lit(v).alias(column), cell(v).alias("n")) for v in labels])
     return _cells_by_row(df, row, column).select(
         F.col("_row").alias(row), F.inline(cells)
     )

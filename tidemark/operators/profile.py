@@ -152,16 +152,21 @@ def summary_table(
 def schema_report(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type name, nullability, width.
 
-    Built from the schema alone; no data is read.
+    Built from the schema alone as literal rows on the JVM; no data is read
+    and no Python worker is started.
     """
     fields = df.schema.fields
     rows = [
-        (i, f.name, f.dataType.simpleString(), f.nullable, len(fields))
+        F.struct(
+            F.lit(i).cast("int").alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.nullable).alias("nullable"),
+            F.lit(len(fields)).cast("int").alias("width"),
+        )
         for i, f in enumerate(fields)
     ]
-    return df.sparkSession.createDataFrame(
-        rows, "position int, column_name string, data_type string, nullable boolean, width int"
-    )
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def first_by_key(key: Column, value: Column) -> Column:
@@ -244,13 +249,14 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
     present, null_fraction, distinct_values, mean, stddev, min, max, skewness
     and, for ``key`` only, key_surplus (present minus distinct values).
 
-    The table is grouped once by all its columns (copies are pre-counted per
-    partition).  Moments come from one aggregate over the distinct rows and
-    distinct counts from a second one; the two small per-column results are
-    joined on the column name, and Spark reuses the grouping's shuffle for
-    both instead of recomputing it.  Keeping the distinct counts apart means
-    the ordinary statistics are not pushed through the row expansion that
-    several distinct counts need.
+    Moments come from one aggregate over the distinct rows (the table grouped
+    by all its columns, copies pre-counted per partition).  Distinct counts
+    come from a second aggregate; as distinct values are the same before and
+    after removing duplicates, Spark computes them straight from the scan
+    with one shuffle of per-partition distinct values.  Keeping the two apart
+    means the ordinary statistics are not pushed through the row expansion
+    that several distinct counts need.  The two nine-row results are joined
+    on the column name.
     """
     from tidemark.operators.keys import COPIES, distinct_rows_with_copies
 
