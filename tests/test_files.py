@@ -119,3 +119,18 @@ def test_modern_table_is_readable_by_name(spark, odd, scratch):
     awards.modern_table(spark, odd, name="tidemark_test_modern", location=location + "2")
     other = SparkSession.builder.getOrCreate().newSession()
     assert _bag(other.table("tidemark_test_modern")) == _bag(expected)
+
+
+def test_state_partitioned_table_prunes_and_spreads(spark, odd, scratch):
+    target = os.path.join(scratch, "by_state")
+    everything = fraud.state_partitioned_table(spark, odd, target, files_per_state=3)
+    assert _bag(everything) == _bag(card_accounts(spark, odd))
+    folders = [d for d in os.listdir(target) if d.startswith("state=")]
+    assert len(folders) == card_accounts(spark, odd).select("state").distinct().count()
+    for d in folders:
+        files = [f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
+    some = fraud.state_partitioned_table(spark, odd, target, files_per_state=3, states=[5, 40])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "state" in plan
+    assert _bag(some) == _bag(card_accounts(spark, odd).filter("state IN (5, 40)"))

@@ -70,3 +70,23 @@ def test_approximate_counts_within_bounds(spark, medium):
         a = units[r.award]
         assert abs(a.approx_units - r.u) <= (5 if r.u < 100 else 0.15 * r.u)
         assert abs(a.approx_persons - r.p) <= (5 if r.p < 100 else 0.15 * r.p)
+
+
+def test_unit_ages_keep_rows_and_agree_per_unit(spark, odd):
+    rows = awards.unit_ages(spark, odd).collect()
+    assert len(rows) == award_winners(spark, odd).count()
+    per_unit = {}
+    for r in rows:
+        if r.unit_id is not None:
+            per_unit.setdefault(r.unit_id, set()).add(r.unit_BYR)
+    assert all(len(v) == 1 for v in per_unit.values())
+    assert all(r.unit_age == (None if r.unit_BYR is None or r.year_of_award is None
+                              else r.year_of_award - r.unit_BYR) for r in rows)
+
+
+def test_gold_agreement_counts(spark, odd):
+    rows = {r.field: r for r in awards.gold_agreement(spark, odd).collect()}
+    table = award_winners(spark, odd)
+    for field, r in rows.items():
+        assert r.golden_rows == table.filter(F.col(f"{field}_gold").isNotNull()).count()
+        assert 0 <= r.agreeing <= r.golden_rows

@@ -43,6 +43,8 @@ CASES = [
     (awards.religion_self_join, awards.BUDDHIST_SELF_JOIN_SQL),
     (awards.recency_flag, awards.RECENCY_FLAG_SQL),
     (awards.age_by_award, awards.AGE_BY_AWARD_SQL),
+    (awards.unit_ages, awards.UNIT_AGES_SQL),
+    (awards.gold_agreement, awards.GOLD_AGREEMENT_SQL),
     (streams.run_daily_unit_counts, streams.DAILY_UNIT_COUNTS_SQL),
     (streams.run_state_profile, streams.STATE_PROFILE_SQL),
     (fraud.quality_report, fraud.QUALITY_REPORT_SQL),
@@ -66,6 +68,7 @@ CASES = [
     (fraud.sample_keyed, fraud.SAMPLE_KEYED_SQL),
     (fraud.first_account_per_state, fraud.FIRST_ACCOUNT_PER_STATE_SQL),
     (fraud.state_context, fraud.STATE_CONTEXT_SQL),
+    (fraud.state_partitioned_table, fraud.STATE_PARTITIONED_TABLE_SQL),
     (housing.income_band_export, housing.INCOME_BAND_EXPORT_SQL),
     (housing.income_flag, housing.INCOME_FLAG_SQL),
     (housing.small_households, housing.SMALL_HOUSEHOLDS_SQL),

@@ -33,7 +33,7 @@ def _plan(df):
 
 LAZY = [fn for fn, _ in CASES if fn not in {
     awards.cleaned_csv_roundtrip, awards.raw_csv_export, awards.modern_table,
-    fraud.state_relayout, housing.income_band_export,
+    fraud.state_relayout, housing.income_band_export, fraud.state_partitioned_table,
 }]
 
 

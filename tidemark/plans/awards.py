@@ -468,6 +468,87 @@ def religion_self_join(spark: SparkSession, folder: str, religion: str = "Buddhi
     )
 
 
+# ---------------------------------------------------------------- unit-level consistency
+
+# Answer fields that carry a gold answer, each with its confidence column.
+GOLD_FIELDS = (
+    "birthplace",
+    "date_of_birth",
+    "race_ethnicity",
+    "religion",
+    "sexual_orientation",
+    "year_of_award",
+)
+
+
+def unit_ages(spark: SparkSession, folder: str, century: int = CENTURY) -> DataFrame:
+    """Every row with its unit's resolved birth year and the age that follows.
+
+    A unit re-judged over time can carry different birth dates on its rows.
+    Each unit gets one birth year: that of its latest-judged row with a
+    readable date (rows without a judgment time rank last, ties go to the
+    larger year).  The per-unit table has one row per id, so the left join
+    back keeps exactly the input rows; rows without an id or without any
+    readable date get a null ``unit_BYR``.
+    """
+    df = with_birth_year(award_winners(spark, folder), century)
+    ts = F.col("last_judgment_at")
+    latest = F.struct(ts.isNotNull().alias("dated"), ts.alias("at"), F.col("BYR").alias("year"))
+    units = (
+        df.filter(F.col("unit_id").isNotNull() & F.col("BYR").isNotNull())
+        .groupBy("unit_id")
+        .agg(F.max(latest).getField("year").alias("unit_BYR"))
+    )
+    return df.join(units, "unit_id", "left").select(
+        "unit_id",
+        "date_of_birth",
+        "BYR",
+        "unit_BYR",
+        "year_of_award",
+        age_at(F.col("year_of_award"), F.col("unit_BYR")).alias("unit_age"),
+    )
+
+
+def gold_agreement(
+    spark: SparkSession, folder: str, fields: Sequence[str] = GOLD_FIELDS
+) -> DataFrame:
+    """How often the crowd answer matches a known gold answer, per field.
+
+    Over rows whose ``<field>_gold`` is present: ``golden_rows``;
+    ``agreeing``, rows whose answer, trimmed, equals one of the gold answers
+    (a gold value may hold several, one per line), trimmed; their share
+    ``agreement``; and the mean ``<field>_confidence`` of agreeing and of
+    other golden rows, which shows whether confidence tracks correctness.
+    All fields are measured in one pass.
+    """
+    df = award_winners(spark, folder)
+    aggs, rows = [], []
+    for i, field in enumerate(fields):
+        gold = col_of(f"{field}_gold")
+        answer = F.trim(col_of(field).cast("string"))
+        answers = F.split(gold.cast("string"), "\n", -1)
+        agrees = F.coalesce(F.exists(answers, lambda g: F.trim(g) == answer), F.lit(False))
+        has_gold = gold.isNotNull()
+        confidence = col_of(f"{field}_confidence")
+        aggs += [
+            F.count_if(has_gold).alias(f"gold_{i}"),
+            F.count_if(has_gold & agrees).alias(f"agree_{i}"),
+            F.avg(F.when(has_gold & agrees, confidence)).alias(f"conf_agree_{i}"),
+            F.avg(F.when(has_gold & ~agrees, confidence)).alias(f"conf_other_{i}"),
+        ]
+        rows.append(
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col(f"gold_{i}").alias("golden_rows"),
+                F.col(f"agree_{i}").alias("agreeing"),
+                F.try_divide(F.col(f"agree_{i}"), F.col(f"gold_{i}")).alias("agreement"),
+                F.col(f"conf_agree_{i}").alias("mean_confidence_agreeing"),
+                F.col(f"conf_other_{i}").alias("mean_confidence_other"),
+            )
+        )
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 # ---------------------------------------------------------------- DuckDB SQL of the results
 
 _DUCK_PARSED = r"""
@@ -692,3 +773,28 @@ BUDDHIST_SELF_JOIN_SQL = """
 SELECT a.unit_id, a.birthplace, b.religion FROM award_winners a, award_winners b
 WHERE a.unit_id = b.unit_id AND b.religion = 'Buddhist'
 """
+
+UNIT_AGES_SQL = _DUCK_PARSED + """,
+ranked AS (
+  SELECT unit_id, BYR,
+         row_number() OVER (PARTITION BY unit_id
+                            ORDER BY last_judgment_at DESC NULLS LAST, BYR DESC) AS rn
+  FROM byr WHERE unit_id IS NOT NULL AND BYR IS NOT NULL
+),
+units AS (SELECT unit_id, BYR AS unit_BYR FROM ranked WHERE rn = 1)
+SELECT b.unit_id, b.date_of_birth, b.BYR, u.unit_BYR, b.year_of_award,
+       CAST(b.year_of_award - u.unit_BYR AS INTEGER) AS unit_age
+FROM byr b LEFT JOIN units u ON b.unit_id = u.unit_id
+"""
+
+GOLD_AGREEMENT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, count(*) AS golden_rows,
+       count(*) FILTER (WHERE agrees) AS agreeing,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE agrees) / count(*) END AS agreement,
+       avg({f}_confidence) FILTER (WHERE agrees) AS mean_confidence_agreeing,
+       avg({f}_confidence) FILTER (WHERE NOT agrees) AS mean_confidence_other
+FROM (SELECT *, len(list_filter(string_split(CAST({f}_gold AS VARCHAR), chr(10)),
+                                lambda g: trim(g, ' ') = trim(CAST({f} AS VARCHAR), ' '))) > 0 AS agrees
+      FROM award_winners WHERE {f}_gold IS NOT NULL)"""
+    for f in GOLD_FIELDS
+)

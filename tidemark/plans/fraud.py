@@ -93,6 +93,32 @@ def partition_profile(spark: SparkSession, folder: str, num_partitions: int = 20
     )
 
 
+def state_partitioned_table(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    files_per_state: int = 4,
+    states: Sequence[int] | None = None,
+) -> DataFrame:
+    """Store the accounts as Parquet in ``state=<code>`` folders and read them back.
+
+    Rows are spread over ``files_per_state`` writers within each state, so a
+    dominant state is written by several tasks instead of one.  Reading with
+    ``states`` touches only those states' folders (partition pruning).
+    A rerun replaces earlier output.
+    """
+    target = target or run_dir(spark, "fraud_state_partitioned")
+    df = card_accounts(spark, folder)
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_state))
+    df.repartition(F.col("state"), spread).write.mode("overwrite").partitionBy("state").parquet(
+        target
+    )
+    back = spark.read.schema(CARD_ACCOUNTS).parquet(target)
+    if states is not None:
+        back = back.filter(F.col("state").isin(*states))
+    return back.select(*CARD_ACCOUNTS.names)
+
+
 # ---------------------------------------------------------------- audits and cleaning
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,6 +350,8 @@ CSV_INGEST_SQL = "SELECT * FROM card_accounts"
 
 STATE_RELAYOUT_SQL = "SELECT * FROM card_accounts"
 
+STATE_PARTITIONED_TABLE_SQL = "SELECT * FROM card_accounts"
+
 KEY_AUDIT_SQL = """
 SELECT count(*) AS rows, count(custID) AS present_ids, count(*) - count(custID) AS null_ids,
        count(DISTINCT custID) AS distinct_ids,
