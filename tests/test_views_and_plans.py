@@ -59,3 +59,29 @@ def test_filters_reach_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(households), LessThan(households,200.0)]" in text
     pruned = housing.rooms_shifted(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "median_income" not in pruned
+
+
+def test_top_k_keeps_a_running_top_k(spark, small):
+    plan = _plan(housing.top_rooms(spark, small))
+    assert "TakeOrderedAndProject" in plan
+    assert "Exchange rangepartitioning" not in plan
+
+
+def test_value_count_of_values_is_a_scalar_subquery(spark, small):
+    plan = _plan(awards.religion_frequency(spark, small))
+    assert "Subquery" in plan and "Window" not in plan
+
+
+def test_wide_crosstab_is_one_aggregate_shuffle(spark, small):
+    plan = _plan(fraud.gender_risk_crosstab(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_grouping_by_state_pre_aggregates(spark, small):
+    plan = _plan(fraud.state_scorecard(spark, small))
+    assert "partial_count" in plan and "partial_min" in plan
+
+
+def test_sort_spreads_ties(spark, small):
+    plan = _plan(housing.sorted_by_bedrooms(spark, small))
+    assert "rangepartitioning(total_bedrooms" in plan and "_row" in plan
