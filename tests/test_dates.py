@@ -4,6 +4,8 @@ import calendar
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import birth_year, birth_year_sql, parse_outcome, year_was_repaired
@@ -91,3 +93,26 @@ def test_sql_text_rule(spark):
     df.createOrReplaceTempView("tidemark_test_dates")
     got = [r.y for r in spark.sql(f"SELECT {birth_year_sql('t')} AS y FROM tidemark_test_dates").collect()]
     assert got == [y for _, y in EDGE_CASES]
+
+
+month_tokens = st.sampled_from(MONTHS + ["sept", "june", "mar.", "xyz", "ja"]).flatmap(
+    lambda m: st.sampled_from([m, m.upper(), m.capitalize(), m.swapcase()])
+)
+date_like = st.builds(
+    lambda pad, day, mon, year, lead, trail, tail: f"{lead}{day:0{pad}d}-{mon}-{year}{tail}{trail}",
+    st.integers(1, 3),
+    st.integers(0, 39),
+    month_tokens,
+    st.sampled_from(["47", "00", "04", "99", "1931", "1900", "2000", "1896", "0000", "19310", "931"]),
+    st.sampled_from(["", " ", "  "]),
+    st.sampled_from(["", " ", "\t"]),
+    st.sampled_from(["", "", " [1]", "x"]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(date_like | st.text(max_size=12), min_size=1, max_size=40))
+def test_generated_texts_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.y for r in df.select(birth_year(F.col("t")).alias("y")).collect()]
+    assert got == [python_birth_year(t) for t in texts]
