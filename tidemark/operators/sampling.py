@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions import col_of
+from tidemark.functions import col_of, quoted
 from tidemark.functions.hashing import keyed_unit
 
 
@@ -39,7 +39,7 @@ def table_sample_sql(
     seed: int | None = None,
 ) -> DataFrame:
     """``SELECT columns FROM view TABLESAMPLE (p PERCENT)``, repeatable with a seed."""
-    select = ", ".join("`" + c.replace("`", "``") + "`" for c in columns)
+    select = ", ".join(quoted(c) for c in columns)
     repeat = f" REPEATABLE ({int(seed)})" if seed is not None else ""
     return spark.sql(
         f"SELECT {select} FROM {view} TABLESAMPLE ({float(percent)} PERCENT){repeat}"

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import col_of
+from tidemark.functions import quoted
 from tidemark.operators.frequency import crosstab
 from tidemark.operators.keys import drop_exact_duplicates, key_audit as audit_key
 from tidemark.operators.layout import cluster_by_key, partition_profile as profile_partitions
@@ -200,8 +200,7 @@ def risk_profile(spark: SparkSession, folder: str) -> DataFrame:
 def risk_frequency_sql(spark: SparkSession, folder: str, column: str = "fraudRisk") -> DataFrame:
     """Rows per value of ``column``, in SQL grouped by select-list position."""
     view = register_view(card_accounts(spark, folder), view_name("fraud"))
-    c = "`" + column.replace("`", "``") + "`"
-    return spark.sql(f"SELECT DISTINCT {c}, count(*) AS FREQ FROM {view} GROUP BY 1")
+    return spark.sql(f"SELECT DISTINCT {quoted(column)}, count(*) AS FREQ FROM {view} GROUP BY 1")
 
 
 def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
