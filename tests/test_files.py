@@ -59,7 +59,9 @@ def test_cleaned_round_trip_reruns_replace(spark, odd, scratch):
     target = os.path.join(scratch, "cleaned")
     first = awards.cleaned_csv_roundtrip(spark, odd, target)
     n = first.count()
-    second = awards.cleaned_csv_roundtrip(spark, odd, target)
+    with pytest.raises(AnalysisException):
+        awards.cleaned_csv_roundtrip(spark, odd, target)
+    second = awards.cleaned_csv_roundtrip(spark, odd, target, mode="overwrite")
     assert second.count() == n == award_winners(spark, odd).count()
     cleaned = awards.with_place(awards.with_birth_year(award_winners(spark, odd)))
     assert _bag(second) == _bag(cleaned)
@@ -91,7 +93,7 @@ def test_state_relayout_one_file_per_state(spark, odd, scratch):
     target = os.path.join(scratch, "relayout")
     first = fraud.state_relayout(spark, odd, target, num_partitions=7)
     assert _bag(first) == _bag(card_accounts(spark, odd))
-    again = fraud.state_relayout(spark, odd, target, num_partitions=7)
+    again = fraud.state_relayout(spark, odd, target, num_partitions=7, mode="overwrite")
     assert again.count() == card_accounts(spark, odd).count()
     owner = {}
     for name in sorted(os.listdir(target)):
@@ -116,7 +118,8 @@ def test_modern_table_is_readable_by_name(spark, odd, scratch):
     expected = award_winners(spark, odd).filter("year_of_award > 1900")
     assert _bag(stored) == _bag(expected)
     assert stored.schema == AWARD_WINNERS
-    awards.modern_table(spark, odd, name="tidemark_test_modern", location=location + "2")
+    awards.modern_table(spark, odd, name="tidemark_test_modern", location=location + "2",
+                        mode="overwrite")
     other = SparkSession.builder.getOrCreate().newSession()
     assert _bag(other.table("tidemark_test_modern")) == _bag(expected)
 
@@ -130,7 +133,8 @@ def test_state_partitioned_table_prunes_and_spreads(spark, odd, scratch):
     for d in folders:
         files = [f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 3
-    some = fraud.state_partitioned_table(spark, odd, target, files_per_state=3, states=[5, 40])
+    some = fraud.state_partitioned_table(spark, odd, target, files_per_state=3, states=[5, 40],
+                                         mode="overwrite")
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "state" in plan
     assert _bag(some) == _bag(card_accounts(spark, odd).filter("state IN (5, 40)"))

@@ -94,3 +94,18 @@ def test_state_profile_stream_with_restart(spark, odd, scratch):
                count(balance), avg(balance) FROM card_accounts GROUP BY state""")
     assert multiset(got) == multiset(expected)
     assert sum(r.accounts for r in got) == fraud.card_accounts(spark, odd).count()
+
+
+def test_replayed_batch_keeps_latest_values(spark, scratch):
+    from tidemark.streaming.batch_log import batch_log_writer, latest_per_key
+    from tidemark.streaming.jobs import STATE_PROFILE_SCHEMA
+
+    log = os.path.join(scratch, "log")
+    write = batch_log_writer(log)
+    first = spark.createDataFrame([(5, 2, 1, 300, 2), (7, 1, 0, None, 0)], STATE_PROFILE_SCHEMA)
+    second = spark.createDataFrame([(5, 3, 1, 450, 3)], STATE_PROFILE_SCHEMA)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same batch replayed after a failure
+    rows = sorted(tuple(r) for r in latest_per_key(spark, log, STATE_PROFILE_SCHEMA, ["state"]).collect())
+    assert rows == [(5, 3, 1, 450, 3), (7, 1, 0, None, 0)]

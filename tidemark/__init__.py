@@ -12,7 +12,7 @@ The library is a set of plain functions over Spark DataFrames:
 * ``tidemark.plans``     – the end-to-end jobs over the card-account,
   housing-block and award-winner tables, each ``job(spark, folder)``.
 * ``tidemark.streaming`` – incremental versions of two of those jobs, with
-  checkpointed progress and idempotent output.
+  checkpointed progress and append-only output.
 """
 
 __version__ = "0.1.0"

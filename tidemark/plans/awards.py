@@ -225,16 +225,24 @@ def top_birth_regions(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 # ---------------------------------------------------------------- files and tables
 
 def cleaned_csv_roundtrip(
-    spark: SparkSession, folder: str, target: str | None = None, century: int = CENTURY
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    century: int = CENTURY,
+    mode: str | None = None,
 ) -> DataFrame:
     """Write the cleaned rows as headed CSV, replacing earlier output, and reload them.
 
     The rows gain ``BYR``, ``Age``, ``city``, ``ST`` and ``STE``.  The reload
     uses the declared schema, so values and types come back unchanged.
+    Without ``target`` the job writes a fresh folder of its own in overwrite
+    mode; a ``target`` of the caller's is replaced only with
+    ``mode="overwrite"`` and otherwise must not exist yet.
     """
+    mode = mode or ("overwrite" if target is None else "errorifexists")
     target = target or run_dir(spark, "award_cleaned_csv")
     cleaned = with_place(with_birth_year(award_winners(spark, folder), century))
-    write_csv(cleaned, target, header=True, mode="overwrite")
+    write_csv(cleaned, target, header=True, mode=mode)
     return read_csv(spark, target, CLEANED_SCHEMA, header=True)
 
 
@@ -254,11 +262,18 @@ def modern_table(
     name: str = "award_modern",
     location: str | None = None,
     after_year: int = 1900,
+    mode: str | None = None,
 ) -> DataFrame:
-    """Store rows with an award year after ``after_year`` as table ``name``."""
+    """Store rows with an award year after ``after_year`` as table ``name``.
+
+    Without ``location`` the files go to a fresh folder of the job's own and
+    an earlier table of that name is replaced; with a ``location`` of the
+    caller's, replacing needs ``mode="overwrite"``.
+    """
+    mode = mode or ("overwrite" if location is None else "errorifexists")
     location = location or run_dir(spark, "award_modern_table")
     df = award_winners(spark, folder)
-    return save_table(df.filter(F.col("year_of_award") > after_year), name, location)
+    return save_table(df.filter(F.col("year_of_award") > after_year), name, location, mode=mode)
 
 
 # ---------------------------------------------------------------- audits

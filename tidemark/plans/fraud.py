@@ -74,15 +74,20 @@ def state_relayout(
     folder: str,
     target: str | None = None,
     num_partitions: int | None = None,
+    mode: str | None = None,
 ) -> DataFrame:
     """Rewrite the accounts as headed CSV with each state in one part file, then reload.
 
     Rows are hash-partitioned by state, so every state lands in exactly one
-    partition and hence one file; a rerun replaces the earlier output.
+    partition and hence one file.  Without ``target`` the job writes a fresh
+    folder of its own in overwrite mode; a ``target`` of the caller's is
+    replaced only with ``mode="overwrite"``, which makes a rerun give the same
+    folder content and rows, not twice the rows.
     """
+    mode = mode or ("overwrite" if target is None else "errorifexists")
     target = target or run_dir(spark, "fraud_state_relayout")
     laid_out = cluster_by_key(card_accounts(spark, folder), "state", num_partitions)
-    write_csv(laid_out, target, header=True, mode="overwrite")
+    write_csv(laid_out, target, header=True, mode=mode)
     return read_csv(spark, target, CARD_ACCOUNTS, header=True)
 
 
@@ -99,18 +104,20 @@ def state_partitioned_table(
     target: str | None = None,
     files_per_state: int = 4,
     states: Sequence[int] | None = None,
+    mode: str | None = None,
 ) -> DataFrame:
     """Store the accounts as Parquet in ``state=<code>`` folders and read them back.
 
     Rows are spread over ``files_per_state`` writers within each state, so a
     dominant state is written by several tasks instead of one.  Reading with
     ``states`` touches only those states' folders (partition pruning).
-    A rerun replaces earlier output.
+    A ``target`` of the caller's is replaced only with ``mode="overwrite"``.
     """
+    mode = mode or ("overwrite" if target is None else "errorifexists")
     target = target or run_dir(spark, "fraud_state_partitioned")
     df = card_accounts(spark, folder)
     spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_state))
-    df.repartition(F.col("state"), spread).write.mode("overwrite").partitionBy("state").parquet(
+    df.repartition(F.col("state"), spread).write.mode(mode).partitionBy("state").parquet(
         target
     )
     back = spark.read.schema(CARD_ACCOUNTS).parquet(target)

@@ -12,13 +12,16 @@ BATCH_COLUMN = "batch_id"
 
 
 def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=<n>``.
+    """A ``foreachBatch`` function appending each batch to ``path/batch_id=<n>``.
 
-    Replaying a batch overwrites its own folder and nothing else.
+    The batches carry each updated group's current value, not a change, and a
+    batch replayed after a failure recomputes exactly the same values from
+    the same input and state; appending them again leaves the latest value of
+    every group unchanged, so nothing is ever deleted or overwritten.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 

@@ -1,7 +1,7 @@
 """Two incremental jobs: daily judged-unit counts and a per-state account profile.
 
 Both read files from a folder with a declared schema, aggregate with state
-kept by Spark's state store, write updates through ``batch_log_writer`` and
+kept by Spark's state store, append updates through ``batch_log_writer`` and
 keep progress in a checkpoint folder, so a stopped job resumes where it left
 off without losing or double-counting rows.  ``run_*`` helpers process what
 is available (``availableNow``) and then write the final result as a table.
