@@ -9,6 +9,8 @@ is available (``availableNow``) and then write the final result as a table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +59,13 @@ def _file_stream(
     return reader.format(file_format).load(source)
 
 
+def _snapshot(result: DataFrame, workdir: str) -> DataFrame:
+    """Write the current result as a table in a new folder and read it back."""
+    target = f"{workdir}/results/{uuid.uuid4().hex}"
+    result.write.mode("errorifexists").parquet(target)
+    return result.sparkSession.read.parquet(target)
+
+
 def _start(updates: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
@@ -131,8 +140,7 @@ def run_daily_unit_counts(
         file_pattern="award_winners.parquet",
     )
     query.awaitTermination()
-    daily_unit_counts(spark, f"{workdir}/log").write.mode("overwrite").parquet(f"{workdir}/result")
-    return spark.read.parquet(f"{workdir}/result")
+    return _snapshot(daily_unit_counts(spark, f"{workdir}/log"), workdir)
 
 
 # ---------------------------------------------------------------- card accounts
@@ -175,8 +183,7 @@ def run_state_profile(spark: SparkSession, folder: str, workdir: str | None = No
         spark, folder, f"{workdir}/log", f"{workdir}/checkpoint", file_pattern="card_accounts.parquet"
     )
     query.awaitTermination()
-    state_profile(spark, f"{workdir}/log").write.mode("overwrite").parquet(f"{workdir}/result")
-    return spark.read.parquet(f"{workdir}/result")
+    return _snapshot(state_profile(spark, f"{workdir}/log"), workdir)
 
 
 # ---------------------------------------------------------------- DuckDB SQL of the results
