@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from tidemark.operators.profile import (
     summary_table,
 )
 
+from .compare import multiset
+
 ACCOUNTS_SCHEMA = "custID bigint, gender int, state int, balance int, fraudRisk int"
 ACCOUNTS = [
     (1, 1, 5, 0, 0),
@@ -178,3 +180,37 @@ def test_properties(spark, rows):
     assert nulls["a"] + present.a == len(rows) and nulls["b"] + present.b == len(rows)
     spread = df.repartition(3)
     assert sorted(map(tuple, key_audit(spread, "a").collect())) == sorted(map(tuple, key_audit(df, "a").collect()))
+
+
+layout_rows = st.lists(
+    st.tuples(
+        st.integers(0, 3) | st.none(),
+        st.sampled_from(["p", "q", " q", "null"]) | st.none(),
+        st.floats(allow_nan=True, allow_infinity=False, width=32) | st.none(),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=layout_rows)
+def test_results_do_not_depend_on_layout(spark, rows):
+    df = spark.createDataFrame(rows, "k int, c string, x double")
+    scattered = df.repartition(5).orderBy(F.rand(3))
+
+    def bag(frame):
+        # Partial sums merge in a different order per layout; compare floats
+        # to nine significant digits.
+        return multiset(tuple(r) for r in frame.collect())
+
+    for build in (
+        lambda d: value_counts(d, "c"),
+        lambda d: crosstab_cells(d, "k", "c"),
+        lambda d: crosstab(d, "c", "k", [0, 1, 2, 3]),
+        lambda d: repeated_keys(d, "k"),
+        lambda d: column_quality(d, key="k"),
+        lambda d: describe(d),
+    ):
+        assert bag(build(df)) == bag(build(scattered))

@@ -248,6 +248,7 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
     """Per column, before and after exact-duplicate removal: rows_raw, rows,
     present, null_fraction, distinct_values, mean, stddev, min, max, skewness
     and, for ``key`` only, key_surplus (present minus distinct values).
+    Columns that are not numeric get counts and null numeric statistics.
 
     Moments come from one aggregate over the distinct rows (the table grouped
     by all its columns, copies pre-counted per partition).  Distinct counts
@@ -262,21 +263,24 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
 
     cols = df.columns
     grouped = distinct_rows_with_copies(df)
+    null = F.lit(None).cast("double")
+
+    def stats(i: int, c: str) -> list[Column]:
+        x = col_of(c)
+        numeric = _is_numeric(df, c)
+        return [
+            F.count(x).alias(f"present_{i}"),
+            (F.avg(x) if numeric else null).alias(f"mean_{i}"),
+            (F.stddev_samp(x) if numeric else null).alias(f"stddev_{i}"),
+            (F.min(x).cast("double") if numeric else null).alias(f"min_{i}"),
+            (F.max(x).cast("double") if numeric else null).alias(f"max_{i}"),
+            (F.skewness(x) if numeric else null).alias(f"skewness_{i}"),
+        ]
+
     moments = grouped.agg(
         F.sum(COPIES).cast("bigint").alias("rows_raw"),
         F.count(F.lit(1)).alias("rows"),
-        *[
-            agg
-            for i, c in enumerate(cols)
-            for agg in (
-                F.count(col_of(c)).alias(f"present_{i}"),
-                F.avg(col_of(c)).alias(f"mean_{i}"),
-                F.stddev_samp(col_of(c)).alias(f"stddev_{i}"),
-                F.min(col_of(c)).cast("double").alias(f"min_{i}"),
-                F.max(col_of(c)).cast("double").alias(f"max_{i}"),
-                F.skewness(col_of(c)).alias(f"skewness_{i}"),
-            )
-        ],
+        *[agg for i, c in enumerate(cols) for agg in stats(i, c)],
     )
     per_column = _rows_of(
         moments,
