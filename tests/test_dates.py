@@ -15,6 +15,13 @@ from tidemark.sources.tables import award_winners
 MONTHS = [m.lower() for m in calendar.month_abbr[1:]]
 
 
+def days_in_month(year, month):
+    """Proleptic Gregorian calendar, year 0 included (it is a leap year)."""
+    if month == 2:
+        return 29 if year % 4 == 0 and (year % 100 != 0 or year % 400 == 0) else 28
+    return 30 if month in (4, 6, 9, 11) else 31
+
+
 def python_birth_year(text, century=1900):
     """Straightforward reading of the rule, used as the brute-force answer."""
     if text is None:
@@ -29,7 +36,7 @@ def python_birth_year(text, century=1900):
         if mon not in MONTHS:
             return None
         check_year = 2000 + year if two_digit else year
-        if check_year < 1 or not 1 <= day <= calendar.monthrange(check_year, MONTHS.index(mon) + 1)[1]:
+        if not 1 <= day <= days_in_month(check_year, MONTHS.index(mon) + 1):
             return None
         return century + year if two_digit else year
     return None
@@ -42,6 +49,7 @@ EDGE_CASES = [
     ("17-Jun-1931 [1]", None), ("1972", None), ("", None), ("unknown", None), ("?", None),
     ("005-Mar-1947", None), ("5-Mar-01947", None), ("5-Sept-1947", None), ("0-Mar-1947", None),
     ("29-Feb-1900", None), ("29-Feb-1904", 1904), ("5-mAR-47", 1947), (None, None),
+    ("29-Feb-0000", 0), ("1-jan-0000", 0), ("29-Feb-0100", None),
 ]
 
 

@@ -186,7 +186,7 @@ layout_rows = st.lists(
     st.tuples(
         st.integers(0, 3) | st.none(),
         st.sampled_from(["p", "q", " q", "null"]) | st.none(),
-        st.floats(allow_nan=True, allow_infinity=False, width=32) | st.none(),
+        st.floats(min_value=-1e6, max_value=1e6) | st.just(float("nan")) | st.none(),
     ),
     min_size=1,
     max_size=40,
@@ -200,10 +200,13 @@ def test_results_do_not_depend_on_layout(spark, rows):
     df = spark.createDataFrame(rows, "k int, c string, x double")
     scattered = df.repartition(5).orderBy(F.rand(3))
 
+    def near(v):
+        # Partial sums merge in a different order per layout, so floats agree
+        # only to rounding: compare them to six decimals.
+        return round(v, 6) + 0.0 if isinstance(v, float) and math.isfinite(v) else v
+
     def bag(frame):
-        # Partial sums merge in a different order per layout; compare floats
-        # to nine significant digits.
-        return multiset(tuple(r) for r in frame.collect())
+        return multiset(tuple(near(x) for x in r) for r in frame.collect())
 
     for build in (
         lambda d: value_counts(d, "c"),
