@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 VIEW_PREFIX = "tidemark_"
 
@@ -34,6 +34,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return the table read back.
+
+    Later steps then start from the files: nothing is computed twice, a lost
+    executor costs only its own tasks, and each reader scans just the columns
+    it needs.  The folder is removed when the Spark application ends.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, job)
+    df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def view_name(base: str) -> str:
     """Session view name for a job's intermediate relation."""
     return f"{VIEW_PREFIX}{base}"
