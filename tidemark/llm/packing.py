@@ -16,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.tokenizing import piece_encoder, tokenizer_json
+from tidemark.llm.tokenizing import piece_encoder, tokenizer_file
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
@@ -59,24 +61,25 @@ def pattern_counts(
     bound, or after ``pivots`` steps; every stage is a valid cover.
     """
     m = len(lengths)
-    basis = np.diag(capacity // lengths).astype(np.float64)
+    repeats = capacity // lengths
+    basis, inverse = np.diag(repeats).astype(np.float64), np.diag(1.0 / repeats)
+    uses = counts / repeats
     # start from pairs that fill a sequence; the more frequent length of a pair also stands alone
     at = {n: k for k, n in enumerate(lengths.tolist())}
     for k, n in enumerate(lengths.tolist()):
         other = at.get(capacity - n)
         if other is not None and (counts[k], k) < (counts[other], other):
-            basis[k, k] = basis[other, k] = 1
-    inverse = np.linalg.inv(basis)
-    uses = np.maximum(inverse @ counts, 0)
-    bound = float(lengths @ counts) / capacity
+            basis[k, k] = basis[other, k] = inverse[k, k] = 1
+            inverse[other, k] = -1 / repeats[other]
+            uses[k], uses[other] = counts[k], (counts[other] - counts[k]) / repeats[other]
+    bound = float((lengths * counts).sum()) / capacity
     for _ in range(pivots):
         if uses.sum() <= bound * 1.001:
             break
         value, chosen = best_pattern(lengths, inverse.sum(axis=0), capacity)
         if value <= 1 + 1e-9:
             break
-        column = np.bincount(chosen, minlength=m).astype(np.float64)
-        change = inverse @ column
+        change = inverse[:, chosen].sum(axis=1)
         rising = change > 1e-9
         ratio = np.where(rising, uses / np.where(rising, change, 1), np.inf)
         out = int(ratio.argmin())
@@ -86,7 +89,7 @@ def pattern_counts(
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
-        basis[:, out] = column
+        basis[:, out] = np.bincount(chosen, minlength=m)
     return [(basis[:, k].round().astype(np.int64), float(uses[k])) for k in range(m)]
 
 
@@ -102,7 +105,7 @@ def whole_uses(patterns: list[tuple[np.ndarray, float]], counts: np.ndarray) ->
 
 
 def plan_sequences(
-    histogram: dict[int, int], capacity: int = CAPACITY, width: int = 8, pivots: int = 3000
+    histogram: dict[int, int], capacity: int = CAPACITY, width: int = 8, pivots: int = 800
 ) -> list[tuple[int, int, int, int, int | None]]:
     """Place every remainder: rows (length, first rank, end rank, start, offset).
 
@@ -158,49 +161,56 @@ def plan_sequences(
     return rows
 
 
-def tokenise(docs: DataFrame, content: str, capacity: int = CAPACITY) -> DataFrame:
+def tokenise(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of each document, closed by the end-of-document id.
 
-    ``token_ids`` holds unsigned little-endian 32-bit numbers.  ``part``,
-    ``nth`` and ``full_before`` number a partition's rows by length of their
+    ``token_ids`` holds little-endian numbers of 2 or 4 bytes, given in
+    ``id_bytes``.  ``part``, ``nth`` and ``full_before`` number a partition's rows by length of their
     remainder, and its full sequences; stored with the row, they stay fixed.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = piece_encoder(content), TaskContext.get().partitionId()
-        close, seen, full_before = np.array([END_OF_DOCUMENT], "<u4").tobytes(), [0] * capacity, 0
+        encoder, part = piece_encoder(ranks), TaskContext.get().partitionId()
+        close, seen, full_before = np.array([END_OF_DOCUMENT], encoder.number).tobytes(), [0] * capacity, 0
         for batch in batches:
             ids, places = [], []
             for text in batch.column("text"):
                 ids.append(encoder.encode(text.as_py() or "") + close)
-                full, rest = divmod(len(ids[-1]) // 4, capacity)
-                places.append((len(ids[-1]) // 4, rest, part, seen[rest], full_before))
+                n = len(ids[-1]) // len(close)
+                full, rest = divmod(n, capacity)
+                places.append((n, len(close), rest, part, seen[rest], full_before))
                 seen[rest] += 1
                 full_before += full
-            columns = zip(*places, strict=True) if places else [()] * 5
+            columns = zip(*places, strict=True) if places else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())],
-                names=["doc_id", "doc_tokens", "rest", "part", "nth", "full_before", "token_ids"],
+                names=["doc_id", "doc_tokens", "id_bytes", "rest", "part", "nth", "full_before", "token_ids"],
             )
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         encode,
-        f"doc_id {key}, doc_tokens long, rest long, part long, nth long, full_before long, token_ids binary",
+        f"doc_id {key}, doc_tokens long, id_bytes long, rest long, part long, nth long, full_before long, token_ids binary",
     )
 
 
-def pack(docs: DataFrame, content: str, capacity: int = CAPACITY) -> DataFrame:
+@F.pandas_udf(T.BinaryType())
+def widened(ids: pd.Series, size: pd.Series) -> pd.Series:
+    """Ids of ``size`` bytes as unsigned little-endian 32-bit numbers."""
+    return pd.Series([np.frombuffer(x, f"<u{n}").astype("<u4").tobytes() for x, n in zip(ids, size, strict=True)])
+
+
+def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text) into sequences of ``capacity`` tokens.
 
-    ``content`` is the tokenizer's JSON.  One row for each piece of a document:
-    doc_id, start, length and token_ids of the piece, doc_tokens of the whole
+    ``ranks`` is the tokenizer's rank file.  One row for each piece of a document:
+    doc_id, start, length and token_ids (32-bit numbers) of the piece, doc_tokens of the whole
     document, and its sequence_id and offset there.  A null or empty text gives
     the end-of-document id alone; repeated rows are packed each; an empty table
     gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    tokens = stored(tokenise(docs, content, capacity), "packing")
+    tokens = stored(tokenise(docs, ranks, capacity), "packing")
     full = F.floor(F.col("doc_tokens") / capacity)
     rests = tokens.groupBy("part", "rest").agg(F.count(F.lit(1)).alias("n"))
     fulls = tokens.groupBy("part").agg(F.sum(full).alias("n"))
@@ -235,6 +245,7 @@ def pack(docs: DataFrame, content: str, capacity: int = CAPACITY) -> DataFrame:
         "doc_id",
         "doc_tokens",
         "token_ids",
+        "id_bytes",
         f"""inline(concat(
             if(full > 0, transform(sequence(0L, full - 1), k -> named_struct(
                 'start', k * {capacity}L, 'length', {capacity}L,
@@ -248,17 +259,22 @@ def pack(docs: DataFrame, content: str, capacity: int = CAPACITY) -> DataFrame:
                     'length', least((q + 1) * {capacity}L, chained + rest) - greatest(q * {capacity}L, chained),
                     'sequence_id', {n_full}L + q, 'offset', greatest(chained - q * {capacity}L, 0L))) end))""",
     )
-    ids = F.expr("substring(token_ids, cast(start * 4 + 1 as int), cast(length * 4 as int))")
+    ids = F.expr("substring(token_ids, cast(start * id_bytes + 1 as int), cast(length * id_bytes as int))")
     return pieces.select(
-        "doc_id", "start", "length", ids.alias("token_ids"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", widened(ids, "id_bytes").alias("token_ids"), "doc_tokens", "sequence_id", "offset"
     )
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens,
     with a checksum of the piece's ids."""
-    content = tokenizer_json("byte_bpe_50k.json", tokenizer_dir)
-    pieces = pack(read_table(spark, folder, "documents"), content)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    pieces = pack(read_table(spark, folder, "documents"), ranks)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def packed_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The pieces of ``docs`` in training sequences, with their token ids."""
+    return pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))

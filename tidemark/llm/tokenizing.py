@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import lru_cache
 
 import numpy as np
 
+#: How tokenizers of this family split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
-def tokenizer_json(name: str, folder: str | None = None) -> str:
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer file; ``folder`` defaults to ``$TOKENIZER_DIR``.
 
     The Spark driver reads it once and ships it with the tasks, so executors
     need no copy of the file.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
 class PieceEncoder:
-    """Encode texts with a byte-level BPE tokenizer, piece by piece.
+    """Encode texts with a byte-level BPE vocabulary, piece by piece.
 
     Such a tokenizer never merges across a single space between two visible
     characters, so a text's ids are the ids of its space-separated pieces in
@@ -27,21 +32,25 @@ class PieceEncoder:
     with other runs of white space next to a space is encoded as a whole.
     """
 
-    def __init__(self, content: str, remembered: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes, remembered: int = 500_000):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        pairs = map(bytes.split, ranks.splitlines())
+        self.encoding = tiktoken.Encoding(
+            "pieces",
+            pat_str=PATTERN,
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
+            special_tokens=SPECIAL_TOKENS,
+        )
+        self.number = "<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4"
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), self.number).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids as unsigned little-endian 32-bit numbers."""
+        """The ids as little-endian numbers of type ``number``."""
         first, *rest = text.split(" ")
         if rest and first[-1:].isspace():
             return self._encode(text)
@@ -61,6 +70,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(content: str) -> PieceEncoder:
+def piece_encoder(ranks: bytes) -> PieceEncoder:
     """One encoder for each Python worker, kept between its tasks."""
-    return PieceEncoder(content)
+    return PieceEncoder(ranks)
