@@ -44,11 +44,33 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     folder = run_dir(spark, job)
     df.write.parquet(folder)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    files, path = _file_system(spark, folder)
+    files.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def shared_file(spark: SparkSession, data: bytes, job: str) -> str:
+    """Put ``data`` into a file that every executor gets a copy of.
+
+    Returns the name under which ``SparkFiles.get`` finds it in a task.  The
+    original lies in the shared folder until the Spark application ends.
+    """
+    target = f"{run_dir(spark, job)}.bin"
+    files, path = _file_system(spark, target)
+    stream = files.create(path)
+    stream.write(bytearray(data))
+    stream.close()
+    files.deleteOnExit(path)
+    spark.sparkContext.addFile(target)
+    return target.rpartition("/")[2]
+
+
+def _file_system(spark: SparkSession, target: str):
+    """The Hadoop file system that holds ``target``, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def view_name(base: str) -> str:
     """Session view name for a job's intermediate relation."""
     return f"{VIEW_PREFIX}{base}"
