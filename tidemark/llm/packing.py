@@ -161,8 +161,10 @@ def plan_sequences(
     return rows
 
 
-def tokenise(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
-    """Token ids of each document, closed by the end-of-document id.
+def tokenise(
+    docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT
+) -> DataFrame:
+    """Token ids of each document, closed by the end-of-document id ``end``.
 
     ``token_ids`` holds little-endian numbers of 2 or 4 bytes, given in
     ``id_bytes``.  ``part``, ``nth`` and ``full_before`` number a partition's rows by length of their
@@ -171,7 +173,7 @@ def tokenise(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = piece_encoder(ranks), TaskContext.get().partitionId()
-        close, seen, full_before = np.array([END_OF_DOCUMENT], encoder.number).tobytes(), [0] * capacity, 0
+        close, seen, full_before = np.array([end], encoder.number).tobytes(), [0] * capacity, 0
         for batch in batches:
             ids, places = [], []
             for text in batch.column("text"):
