@@ -22,7 +22,7 @@ from tidemark.sources.tables import read_table
 UNKNOWN = "und"
 ORDER = 3
 #: The most frequent bytes of the training texts are symbols of their own; the others share one.
-SYMBOLS = 48
+SYMBOLS = 40
 
 
 def held_out(doc_id: Column) -> Column:
@@ -69,7 +69,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     for order in range(counts.ndim):
         seen = counts.sum(axis=tuple(range(counts.ndim - 1 - order)))
         total = seen.sum(axis=-1, keepdims=True)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
+        kinds = (seen > 0).sum(axis=-1, keepdims=True, dtype=np.float32)
         below = np.maximum(total + kinds, 1)
         escape = np.where(total > 0, kinds / below, 1)
         # an escape leaves the symbols that this context has not had
@@ -92,7 +92,7 @@ class Trees:
         tables = []
         for lang in self.langs:
             mine = (counts.lang == lang).to_numpy()
-            table = np.zeros((SYMBOLS,) * (ORDER + 1), np.int64)
+            table = np.zeros((SYMBOLS,) * (ORDER + 1), np.float32)
             np.add.at(table, tuple(s[mine] for s in symbols), n[mine])
             tables.append(code_lengths(table).ravel())
         self.bits = np.stack(tables, axis=1) if tables else np.zeros((SYMBOLS ** (ORDER + 1), 0), np.float32)

@@ -199,7 +199,7 @@ def frequent_pieces(docs: DataFrame, least_share: float = 0.00002) -> list[str]:
 class Encoder:
     """Encode texts; results of pieces already seen are remembered."""
 
-    def __init__(self, content: bytes, name: str, remembered: int = 300_000):
+    def __init__(self, content: bytes, name: str, remembered: int = 200_000):
         self.merger = Merger(content)
         self.lexicon = Lexicon(SparkFiles.get(name))
         self.remembered = remembered

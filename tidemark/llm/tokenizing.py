@@ -32,7 +32,7 @@ class PieceEncoder:
     with other runs of white space next to a space is encoded as a whole.
     """
 
-    def __init__(self, ranks: bytes, remembered: int = 500_000):
+    def __init__(self, ranks: bytes, remembered: int = 250_000):
         import tiktoken
 
         pairs = map(bytes.split, ranks.splitlines())
