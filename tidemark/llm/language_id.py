@@ -9,14 +9,15 @@ shortest code names the language.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import held, in_small_batches
 from tidemark.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -81,7 +82,8 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
 class Trees:
     """The frozen context trees of all languages."""
 
-    def __init__(self, counts: pd.DataFrame):
+    def __init__(self, model: bytes):
+        counts = pd.read_parquet(io.BytesIO(model))
         self.langs = sorted(counts.lang.unique())
         run, n = counts.run.to_numpy(np.int64), counts.n.to_numpy(np.int64)
         frequency = np.bincount(run & 255, weights=n, minlength=256)
@@ -114,14 +116,6 @@ class Trees:
         )
 
 
-@lru_cache(maxsize=1)
-def trees(model: bytes) -> Trees:
-    """The trees, built once in each Python worker."""
-    import io
-
-    return Trees(pd.read_parquet(io.BytesIO(model)))
-
-
 def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -> DataFrame:
     """Add to ``docs`` (doc_id, text, lang) a struct ``column``: lang_pred, score.
 
@@ -131,11 +125,11 @@ def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -
     without a letter, and every text when there is nothing to learn from get
     ``und`` and 0.
     """
-    model = context_counts(training_rows(docs, rows_per_language)).to_parquet()
+    model = context_counts(training_rows(in_small_batches(docs), rows_per_language)).to_parquet()
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        known = trees(model)
+        known = held(Trees, model)
         labels, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         block: list[int] = []
         chars = 0

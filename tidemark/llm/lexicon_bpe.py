@@ -15,7 +15,6 @@ import mmap
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokenizing import tokenizer_file
+from tidemark.llm.workers import held, in_small_batches
 from tidemark.session import shared_file
 from tidemark.sources.tables import read_table
 
@@ -180,7 +180,7 @@ def lexicon_bytes(arrays: dict[str, np.ndarray]) -> bytes:
     return len(header).to_bytes(8, "little") + header + b"".join(v.tobytes() for v in arrays.values())
 
 
-def frequent_pieces(docs: DataFrame, least_share: float = 0.00002) -> list[str]:
+def frequent_pieces(docs: DataFrame, least_share: float = 0.0001) -> list[str]:
     """Space-separated pieces that make up at least ``least_share`` of some batch of texts.
 
     All documents are counted; at most 1 / least_share pieces of a batch pass.
@@ -229,12 +229,6 @@ class Encoder:
             yield " ".join([of[0] for of in found]), " ".join([of[1] for of in found])
 
 
-@lru_cache(maxsize=1)
-def encoder(content: bytes, name: str) -> Encoder:
-    """One encoder for each Python worker, kept between its tasks."""
-    return Encoder(content, name)
-
-
 def with_tokens(docs: DataFrame, column: str, content: bytes) -> DataFrame:
     """Add to ``docs`` (text) a struct ``column``: the text's ids and their
     decoded text, as the tokenizer in ``content`` gives them.
@@ -242,12 +236,12 @@ def with_tokens(docs: DataFrame, column: str, content: bytes) -> DataFrame:
     Null and empty texts have no ids and an empty decoded text.
     """
     merger = Merger(content)
-    words = {w for piece in frequent_pieces(docs) for w in merger.words(piece)} - set(merger.special)
+    words = {w for piece in frequent_pieces(in_small_batches(docs)) for w in merger.words(piece)} - set(merger.special)
     lexicon = compile_lexicon({w.encode(): merger.merge(w) for w in words | {"a"}})
     name = shared_file(docs.sparkSession, lexicon_bytes(lexicon), "lexicon")
 
     def encode(texts: pd.Series) -> pd.DataFrame:
-        known, rows, block, chars = encoder(content, name), [], [], 0
+        known, rows, block, chars = held(Encoder, content, name), [], [], 0
         for text in texts:
             block.append(text or "")
             chars += len(block[-1])

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.tokenizing import piece_encoder, tokenizer_file
+from tidemark.llm.tokenizing import PieceEncoder, tokenizer_file
+from tidemark.llm.workers import held, in_small_batches
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
@@ -172,7 +173,7 @@ def tokenise(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = piece_encoder(ranks), TaskContext.get().partitionId()
+        encoder, part = held(PieceEncoder, ranks), TaskContext.get().partitionId()
         close, seen, full_before = np.array([end], encoder.number).tobytes(), [0] * capacity, 0
         for batch in batches:
             ids, places = [], []
@@ -190,7 +191,7 @@ def tokenise(
             )
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         encode,
         f"doc_id {key}, doc_tokens long, id_bytes long, rest long, part long, nth long, full_before long, token_ids binary",
     )

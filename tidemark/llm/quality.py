@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import in_small_batches
 from tidemark.sources.tables import read_table
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -147,7 +148,7 @@ def with_quality(
     language is compared with the nearest one.  Null and empty texts have no words
     and are rejected; distances that do not apply are null.
     """
-    known = references(docs)
+    known = references(in_small_batches(docs))
     langs = sorted(known)
     classes = np.array([known[lang][0] for lang in langs]).reshape(-1, CLASSES)
     words = [known[lang][1] for lang in langs]

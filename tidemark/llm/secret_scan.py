@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import in_small_batches
 from tidemark.sources.tables import read_table
 
 ASSIGN = re.compile(
@@ -126,7 +127,7 @@ def with_secrets(docs: DataFrame, column: str) -> DataFrame:
     scan = F.pandas_udf(
         scanned, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, clean_text string"
     )
-    return docs.withColumn(column, scan("text"))
+    return in_small_batches(docs).withColumn(column, scan("text"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.workers import in_small_batches
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", hashed("text").alias("fingerprint"))
+    return in_small_batches(docs).select("doc_id", hashed("text").alias("fingerprint"))
 
 
 def near_links(prints: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import numpy as np
 
@@ -67,9 +66,3 @@ class PieceEncoder:
                     return self._encode(text)
                 known[piece] = self._encode(" " + piece)
         return self._encode(first) + b"".join(map(known.__getitem__, rest))
-
-
-@lru_cache(maxsize=2)
-def piece_encoder(ranks: bytes) -> PieceEncoder:
-    """One encoder for each Python worker, kept between its tasks."""
-    return PieceEncoder(ranks)
