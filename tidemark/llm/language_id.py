@@ -71,6 +71,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
         seen = counts.sum(axis=tuple(range(counts.ndim - 1 - order)))
         total = seen.sum(axis=-1, keepdims=True)
         kinds = (seen > 0).sum(axis=-1, keepdims=True, dtype=np.float32)
+        kinds = np.where(kinds < size, kinds, 0)  # nothing is left to escape to
         below = np.maximum(total + kinds, 1)
         escape = np.where(total > 0, kinds / below, 1)
         # an escape leaves the symbols that this context has not had

@@ -114,8 +114,8 @@ def plan_sequences(
     at that offset.  Without one, it is part of the chain: it begins at token
     ``start + (r - first) * length``, counted over sequences of full length.
     Patterns combine classes of lengths, ``width`` lengths to a class, so that
-    the program stays small; one that leaves more than ``4 * width`` tokens empty
-    is not used.  Sequence numbers begin at 0.
+    the program stays small; one that leaves ``4 * width`` tokens or more empty on
+    average is not used.  Sequence numbers begin at 0.
     """
     if not histogram:
         return []
@@ -125,11 +125,12 @@ def plan_sequences(
     classes, first = np.unique(-(-exact // width), return_index=True)
     taken = starts[first].copy()
     counts = np.diff([*taken, ends[-1]])
+    tokens = np.add.reduceat(exact * (ends - starts), first)
     room = capacity // width
     patterns = [
         (pattern, uses)
         for pattern, uses in pattern_counts(classes, counts.astype(np.float64), room, pivots)
-        if room - 4 < pattern @ classes <= room
+        if (pattern * tokens / counts).sum() > capacity - 4 * width
     ]
     rows: list[tuple[int, int, int, int, int | None]] = []
     sequence = 0
