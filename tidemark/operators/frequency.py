@@ -1,10 +1,8 @@
 """Frequency tables, top-k lists and crosstabs.
 
 Grouped counts use partial aggregation, so a value holding a large share of
-the rows is pre-counted on every partition before the shuffle.  Crosstabs
-take their column labels as a parameter; when the labels are not given they
-are found with one distinct query whose size is capped, as Spark's own pivot
-does, and an over-long label list is an error rather than a silent cut.
+the rows is pre-counted on every partition before the shuffle.  The wide
+crosstab takes its column labels as a parameter; the long one finds them itself.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
 
-MAX_CROSSTAB_LABELS = 10_000
-
 
 def value_counts(df: DataFrame, column: str, count_name: str = "count") -> DataFrame:
     """Rows per distinct value (null is a value), most frequent first.
@@ -49,20 +45,6 @@ def crosstab_label(column: Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit("null"))
 
 
-def crosstab_labels(df: DataFrame, column: str, limit: int = MAX_CROSSTAB_LABELS) -> list[str]:
-    """Distinct labels of ``column``, sorted as text; at most ``limit``."""
-    found = (
-        df.select(crosstab_label(col_of(column)).alias("label"))
-        .distinct()
-        .orderBy("label")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct labels for a crosstab")
-    return [r.label for r in found]
-
-
 def _cells_by_row(df: DataFrame, row: str, column: str) -> DataFrame:
     """Per row label, a map from column label to its count."""
     return (
@@ -76,21 +58,17 @@ def _cells_by_row(df: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
-def crosstab(
-    df: DataFrame, row: str, column: str, values: Sequence[object] | None = None
-) -> DataFrame:
+def crosstab(df: DataFrame, row: str, column: str, values: Sequence[object]) -> DataFrame:
     """Two-way count table: one row per row label, one column per column label.
 
     The first column is ``<row>_<column>`` and holds the row label as text;
     each further column counts the rows with that pair, 0 when there are
-    none.  ``values`` fixes the column labels (and skips finding them).
+    none.  ``values`` gives the column labels.
     Rows come ordered by the row label as text.  Each cell is a conditional
     count in one grouped aggregate, so the table costs a single shuffle of
     partial counts.
     """
-    labels = (
-        crosstab_labels(df, column) if values is None else [str(v) for v in values]
-    )
+    labels = [str(v) for v in values]
     name = f"{row}_{column}"
     col_label = crosstab_label(col_of(column))
     return (
@@ -105,18 +83,23 @@ def crosstab_cells(
 ) -> DataFrame:
     """The crosstab in long form: every (row label, column label) pair with ``n``.
 
-    The pairs form the full grid of row labels that occur times column labels
-    that occur; a pair that never occurs has ``n`` 0.  The grid is produced per
-    row label from the bounded list of column labels, without a cross join.
+    The pairs form the full grid of row labels that occur times column labels,
+    those that occur or ``values``; a pair that never occurs has ``n`` 0.  The
+    column labels are found in a subquery and listed for each row label, so they
+    never pass through the Spark driver and the plan does not grow with them.
     """
-    labels = (
-        crosstab_labels(df, column) if values is None else [str(v) for v in values]
+    if values is None:
+        labels = df.select(F.array_sort(F.collect_set(crosstab_label(col_of(column))))).scalar()
+    else:
+        labels = F.array(*[F.lit(str(v)) for v in values])
+    count = F.try_element_at(F.col("_cells"), F.col("_col"))
+    return (
+        _cells_by_row(df, row, column)
+        .select("_row", "_cells", F.explode(labels).alias("_col"))
+        .select(
+            F.col("_row").alias(row),
+            F.col("_col").alias(column),
+            F.coalesce(count, F.lit(0).cast("bigint")).alias("n"),
+        )
     )
-    def cell(label: str) -> Column:
-        count = F.try_element_at(F.col("_cells"), F.lit(label))
-        return F.coalesce(count, F.lit(0).cast("bigint"))
 
-    cells = F.array(*[F.struct(F.lit(v).alias(column), cell(v).alias("n")) for v in labels])
-    return _cells_by_row(df, row, column).select(
-        F.col("_row").alias(row), F.inline(cells)
-    )

@@ -23,8 +23,9 @@ def partition_profile(
     Exposes skew: the partition holding a dominant key carries at least all
     of that key's rows.
     """
-    laid_out = cluster_by_key(df, key, num_partitions)
-    return laid_out.groupBy(F.spark_partition_id().alias("partition_id")).agg(
+    # hash partitioning puts a key into this partition, so the rows need not move to be counted
+    partition = F.pmod(F.hash(col_of(key)), F.lit(num_partitions)).cast("int")
+    return df.groupBy(partition.alias("partition_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(col_of(key)).alias(keys_name),
     )

@@ -278,7 +278,7 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
         ]
 
     moments = grouped.agg(
-        F.sum(COPIES).cast("bigint").alias("rows_raw"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_raw"),
         F.count(F.lit(1)).alias("rows"),
         *[agg for i, c in enumerate(cols) for agg in stats(i, c)],
     )

@@ -41,7 +41,7 @@ from tidemark.session import run_dir, view_name
 from tidemark.sources.catalog import register_view, save_table
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import AWARD_WINNERS
-from tidemark.sources.tables import award_winners
+from tidemark.sources.tables import award_winners, table_path
 
 CENTURY = 1900
 
@@ -302,7 +302,7 @@ def quality_report(
         for c in df.columns[null_columns]
     ]
     return grouped.agg(
-        F.sum(COPIES).cast("bigint").alias("rows_raw"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_raw"),
         (distinct_ids + F.coalesce(F.max(unit.isNull().cast("int")), F.lit(0))).alias(
             "distinct_id_values_raw"
         ),
@@ -333,7 +333,7 @@ def describe_columns(
 
 def schema(spark: SparkSession, folder: str) -> DataFrame:
     """Position, name, type and nullability of each column, and the width."""
-    return schema_report(award_winners(spark, folder))
+    return schema_report(spark.read.parquet(table_path(folder, "award_winners")))
 
 
 def columns_by_position(

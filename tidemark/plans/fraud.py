@@ -37,7 +37,7 @@ from tidemark.operators.profile import (
 )
 from tidemark.operators.sampling import bernoulli_sample, keyed_sample
 from tidemark.operators.scoring import fit_outcome_model, keyed_test_rows, score_rows
-from tidemark.session import run_dir, view_name
+from tidemark.session import run_dir, stored, view_name
 from tidemark.sources.catalog import register_view
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import CARD_ACCOUNTS
@@ -294,9 +294,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.0
 def state_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every account row with its state's row count, fraud rate and mean balance.
 
-    A left join of the rows to the per-state summary; the summary has one
-    row per state code, and adaptive execution broadcasts it once its
-    measured size is small enough, else the join shuffles on state.
+    A left join of the rows to the per-state summary.  The summary is stored
+    first, so Spark knows its size and broadcasts it without moving the
+    accounts; only a summary above the broadcast threshold is shuffled.
     """
     df = card_accounts(spark, folder)
     states = df.groupBy("state").agg(
@@ -304,7 +304,7 @@ def state_context(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("fraudRisk").alias("state_fraud_rate"),
         F.avg("balance").alias("state_mean_balance"),
     )
-    return df.join(states, "state", "left").select(*df.columns, "state_accounts",
+    return df.join(stored(states, "state_summary"), "state", "left").select(*df.columns, "state_accounts",
                                                    "state_fraud_rate", "state_mean_balance")
 
 

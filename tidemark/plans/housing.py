@@ -28,7 +28,7 @@ from tidemark.operators.profile import (
 )
 from tidemark.session import run_dir
 from tidemark.sources.files import write_json_lines
-from tidemark.sources.tables import housing_blocks
+from tidemark.sources.tables import housing_blocks, table_path
 
 INCOME_EDGES = (3, 5)
 
@@ -153,7 +153,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema(spark: SparkSession, folder: str) -> DataFrame:
     """Position, name, type and nullability of each column, and the width."""
-    return schema_report(housing_blocks(spark, folder))
+    return schema_report(spark.read.parquet(table_path(folder, "housing_blocks")))
 
 
 def sorted_by_bedrooms(spark: SparkSession, folder: str) -> DataFrame:

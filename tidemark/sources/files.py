@@ -44,6 +44,7 @@ CSV_READ_OPTIONS = {
     "timestampNTZFormat": _TIMESTAMP_NTZ_FORMAT,
     "timestampFormat": _TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
+    "lineSep": "\n",
 }
 
 

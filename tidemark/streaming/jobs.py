@@ -125,6 +125,14 @@ def daily_unit_counts(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
+def table_files(folder: str, name: str) -> str:
+    """A path pattern for ``<folder>/<name>.parquet``, be it one file or a folder of parts.
+
+    A file stream takes a plain path for a folder; a pattern stands for either.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def run_daily_unit_counts(
     spark: SparkSession, folder: str, workdir: str | None = None, lateness: str = "36 days"
 ) -> DataFrame:
@@ -133,11 +141,10 @@ def run_daily_unit_counts(
     workdir = workdir or run_dir(spark, "award_stream_daily_counts")
     query = start_daily_unit_counts(
         spark,
-        folder,
+        table_files(folder, "award_winners"),
         f"{workdir}/log",
         f"{workdir}/checkpoint",
         lateness=lateness,
-        file_pattern="award_winners.parquet",
     )
     query.awaitTermination()
     return _snapshot(daily_unit_counts(spark, f"{workdir}/log"), workdir)
@@ -180,7 +187,7 @@ def run_state_profile(spark: SparkSession, folder: str, workdir: str | None = No
     final profile, written as a table under ``workdir``."""
     workdir = workdir or run_dir(spark, "fraud_stream_state_profile")
     query = start_state_profile(
-        spark, folder, f"{workdir}/log", f"{workdir}/checkpoint", file_pattern="card_accounts.parquet"
+        spark, table_files(folder, "card_accounts"), f"{workdir}/log", f"{workdir}/checkpoint"
     )
     query.awaitTermination()
     return _snapshot(state_profile(spark, f"{workdir}/log"), workdir)
