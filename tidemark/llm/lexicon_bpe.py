@@ -58,15 +58,29 @@ class Merger:
     def words(self, piece: str) -> list[str]:
         """The words of a piece of text; special tokens stay as they are."""
         found = []
-        for k, part in enumerate(self.split_special(piece)):
+        for k, part in enumerate(self.split_special(piece) if "<" in piece else [piece]):
             if k % 2:
                 found.append(part)
             else:
                 # each sigma by itself: no final form at the end of a word
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += self.split_words(lower)
+                found += [lower] if lower.isalpha() else self.split_words(lower)
         return found
 
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        """Merge by searching all pairs each time, which is faster for few symbols."""
+        ranks, none = self.ranks, len(self.ranks)
+        pairs = [ranks.get(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
+        while pairs and (best := min(pairs)) < none:
+            k = pairs.index(best)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del pairs[k]
+            if k < len(pairs):
+                pairs[k] = ranks.get((symbols[k], symbols[k + 1]), none)
+            if k:
+                pairs[k - 1] = ranks.get((symbols[k - 1], symbols[k]), none)
+        return symbols
+
     def merge(self, word: str) -> list[int]:
         """Ids of a word: the pair of lowest rank is merged first, the leftmost of equals."""
         if word in self.special:
@@ -74,6 +88,8 @@ class Merger:
         symbols: list[str | None] = [self.letters[b] for b in word.encode()]
         symbols[-1] += WORD_END
         n = len(symbols)
+        if n <= 32:
+            return [self.vocabulary[s] for s in self._merge_short(symbols)]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         ranks = self.ranks
         heap = [(r, k) for k in range(n - 1) if (r := ranks.get((symbols[k], symbols[k + 1]))) is not None]
@@ -199,7 +215,7 @@ def frequent_pieces(docs: DataFrame, least_share: float = 0.0001) -> list[str]:
 class Encoder:
     """Encode texts; results of pieces already seen are remembered."""
 
-    def __init__(self, content: bytes, name: str, remembered: int = 200_000):
+    def __init__(self, content: bytes, name: str, remembered: int = 450_000):
         self.merger = Merger(content)
         self.lexicon = Lexicon(SparkFiles.get(name))
         self.remembered = remembered
