@@ -35,7 +35,7 @@ WINDOW = 4
 BANDS = [
     0x1B873593CC9E2D51, 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85,
     0x6C8E9CF570932BD5, 0x4CF5AD432745937F, 0x14057B7EF767814F, 0x7FB5D329728EA185,
-]
+]
 
 
 def shingles(text: Column) -> Column:

@@ -39,7 +39,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "token": 0.9, "auth": 0.6, "bearer": 0.8, "private": 0.5, "key": 0.5,
     "access": 0.3, "signing": 0.4, "encryption": 0.4, "api": 0.3,
-}
+}
 PLACEHOLDER = re.compile(r"(?i)\A(?:<.*>|\$.*|%.*%|\{.*\}|x+|\*+|changeme|example.*|your[-_ ].*|none|null|true|false|todo)\Z")
 
 

@@ -51,7 +51,7 @@ def count_tokens(
                 yield pd.DataFrame(
                     {"path": [row.path], "ids": row.ids, "first": row.first, "n": row.n,
                      "ended": len(ends), "next_start": ends[-1] + 1 if len(ends) else 0}
-                )
+                )
 
     summaries = blocks.mapInPandas(summarise, "path string, ids long, first long, n long, ended long, next_start long")
     before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,6 +74,6 @@ def count_tokens(
                 yield pd.DataFrame(
                     {"path": row.path, "document": np.arange(len(stops)) + row.documents,
                      "start": starts, "n_tokens": stops - starts}
-                )
+                )
 
     return carried.mapInPandas(list_documents, "path string, document long, start long, n_tokens long")
