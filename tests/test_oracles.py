@@ -45,6 +45,13 @@ CASES = [
     (awards.age_by_award, awards.AGE_BY_AWARD_SQL),
     (awards.unit_ages, awards.UNIT_AGES_SQL),
     (awards.gold_agreement, awards.GOLD_AGREEMENT_SQL),
+    (awards.current_units, awards.CURRENT_UNITS_SQL),
+    (awards.trend_by_decade, awards.TREND_BY_DECADE_SQL),
+    (awards.column_summary, awards.COLUMN_SUMMARY_SQL),
+    (awards.birth_year_range, awards.BIRTH_YEAR_RANGE_SQL),
+    (fraud.rate_by_decile, fraud.RATE_BY_DECILE_SQL),
+    (housing.value_by_band_and_age, housing.VALUE_BY_BAND_AND_AGE_SQL),
+    (housing.correlations, housing.CORRELATIONS_SQL),
     (streams.run_daily_unit_counts, streams.DAILY_UNIT_COUNTS_SQL),
     (streams.run_state_profile, streams.STATE_PROFILE_SQL),
     (fraud.quality_report, fraud.QUALITY_REPORT_SQL),

@@ -16,6 +16,11 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def is_finite(value: Column) -> Column:
+    """True for a number; false for NaN, the infinities and null."""
+    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
+
+
 def threshold_flag(value: Column, threshold: float) -> Column:
     """1 where ``value > threshold``, else 0 (null included)."""
     return F.when(value > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))

@@ -10,7 +10,9 @@ per copy; counts over rows are then sums of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
@@ -76,3 +78,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
         .agg(F.sum(COPIES).alias("rows"), F.count(F.lit(1)).alias("versions"))
         .filter(F.col("rows") >= 2)
     )
+
+
+def first_row_per_key(df: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
+    """One whole row for each ``key``: the first by ``order``, then by all columns.
+
+    Values ascend and nulls come last.  The row is a running minimum, so a key
+    with very many rows is reduced on each partition before the shuffle.
+    """
+    compared = [*order, *map(col_of, df.columns)]
+    fields = [f for i, c in enumerate(compared) for f in (c.isNull().alias(f"n{i}"), c.alias(f"c{i}"))]
+    first = df.groupBy(col_of(key)).agg(F.min(F.struct(*fields)).alias("_first"))
+    return first.select(*[F.col(f"_first.c{len(order) + i}").alias(c) for i, c in enumerate(df.columns)])

@@ -10,6 +10,7 @@ aggregated row, never by collecting to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,6 +121,60 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     )
 
 
+def summary_with_texts(df: DataFrame) -> DataFrame:
+    """Summary of every number and text column: those of ``describe``, and for text
+    columns ``min_text`` and ``max_text``, the first and last value by code point.
+    """
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.StringType))]
+    null = F.lit(None).cast("string")
+
+    def extremes(i: int, c: str) -> list[Column]:
+        text = not _is_numeric(df, c)
+        return [
+            (F.min(col_of(c)) if text else null).alias(f"min_text_{i}"),
+            (F.max(col_of(c)) if text else null).alias(f"max_text_{i}"),
+        ]
+
+    one = df.agg(*_summary_aggs(df, cols), *[agg for i, c in enumerate(cols) for agg in extremes(i, c)])
+    return _rows_of(
+        one,
+        [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                *[F.col(f"{s}_{i}").alias(s) for s in (*SUMMARY_STATS, "min_text", "max_text")],
+            )
+            for i, c in enumerate(cols)
+        ],
+    )
+
+
+def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Pearson's correlation of every pair of columns: column_a, column_b, n, correlation.
+
+    A row counts for a pair when both values are finite numbers.  The correlation
+    is null for fewer than two rows or where a column is constant over them.
+    """
+    cols = _columns(df, columns)
+    finite = {c: col_of(c).cast("double") for c in cols}
+    finite = {c: F.when(F.abs(x) < float("inf"), x) for c, x in finite.items()}
+    aggs, rows = [], []
+    for i, (a, b) in enumerate(combinations(cols, 2)):
+        x, y = F.when(finite[b].isNotNull(), finite[a]), F.when(finite[a].isNotNull(), finite[b])
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        # the built-in correlation fails on a constant column in ANSI mode
+        ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs += [F.count(x).alias(f"n_{i}"), F.when(varied, ratio).alias(f"corr_{i}")]
+        rows.append(
+            F.struct(
+                F.lit(a).alias("column_a"),
+                F.lit(b).alias("column_b"),
+                F.col(f"n_{i}").alias("n"),
+                F.when(F.col(f"corr_{i}").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), f"corr_{i}"))).alias("correlation"),
+            )
+        )
+    return _rows_of(df.agg(*aggs), rows)
+
+
 def summary_table(
     df: DataFrame,
     columns: Sequence[str] | None = None,

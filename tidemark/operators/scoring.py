@@ -15,11 +15,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
 from tidemark.functions.hashing import keyed_hex_digit
+from tidemark.functions.numeric import is_finite
 
 
 def keyed_test_rows(key: Column, salt: str = "split:", test_digits: str = "01") -> Column:
@@ -107,3 +109,30 @@ def score_rows(
         *[col_of(c) for c in keep],
         vector_to_array(F.col("_probability")).getItem(1).alias(score_name),
     )
+
+
+#: Stands for a missing attribute in a forest, below all real values.
+ABSENT = -1e6
+
+
+def _attributes(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    filled = [F.when(is_finite(col_of(c)), col_of(c)).otherwise(ABSENT).alias(f"_num_{c}") for c in attributes]
+    assembler = VectorAssembler(inputCols=[f"_num_{c}" for c in attributes], outputCol="_features")
+    return assembler.transform(df.select("*", *filled)).select(*map(col_of, df.columns), "_features")
+
+
+def fit_value_model(
+    train: DataFrame, label: str, attributes: Sequence[str], *, trees: int = 40, depth: int = 12, seed: int = 7
+) -> RandomForestRegressionModel:
+    """Fit a random forest that estimates ``label`` from number columns."""
+    forest = RandomForestRegressor(
+        featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=3, seed=seed
+    )
+    return forest.fit(_attributes(train, attributes))
+
+
+def estimate_values(
+    model: RandomForestRegressionModel, df: DataFrame, attributes: Sequence[str], name: str
+) -> DataFrame:
+    """``df`` with the model's estimate as column ``name``."""
+    return model.setPredictionCol(name).transform(_attributes(df, attributes)).drop("_features")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +33,9 @@ from tidemark.functions.dates import (
 )
 from tidemark.functions.places import REGION_OVERRIDES, city, region, region_with_overrides
 from tidemark.operators.frequency import crosstab_cells, top_values, value_counts
-from tidemark.operators.keys import COPIES, distinct_rows_with_copies, repeated_keys
+from tidemark.operators.keys import COPIES, distinct_rows_with_copies, first_row_per_key, repeated_keys
 from tidemark.operators.layout import repeat_rows
-from tidemark.operators.profile import describe, null_counts_by_column, schema_report
+from tidemark.operators.profile import describe, null_counts_by_column, schema_report, summary_with_texts
 from tidemark.operators.sampling import table_sample_sql
 from tidemark.session import run_dir, view_name
 from tidemark.sources.catalog import register_view, save_table
@@ -564,6 +564,47 @@ def gold_agreement(
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _current(df: DataFrame) -> DataFrame:
+    """One row per unit: latest judged, then most judgments, then first by all columns."""
+    age = F.expr("timestamp_ntz'1970-01-01 00:00:00' - last_judgment_at")
+    return first_row_per_key(df, "unit_id", [age, -F.col("trusted_judgments").cast("bigint")])
+
+
+def current_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of each unit id, so that repeated and re-judged units count once."""
+    return _current(award_winners(spark, folder))
+
+
+def trend_by_decade(spark: SparkSession, folder: str, century: int = CENTURY) -> DataFrame:
+    """Winners, their share of the decade and mean age per award decade and race group.
+
+    Each unit counts once, by its current row; race groups ignore case and
+    outer spaces.
+    """
+    units = with_birth_year(_current(award_winners(spark, folder)), century)
+    year = F.col("year_of_award")
+    groups = units.groupBy(
+        (year - F.pmod(year, F.lit(10))).alias("decade"),
+        F.lower(F.trim("race_ethnicity")).alias("race"),
+    ).agg(F.count(F.lit(1)).alias("winners"), F.avg("Age").alias("mean_age"))
+    in_decade = F.sum("winners").over(Window.partitionBy("decade"))
+    return groups.select("decade", "race", "winners", (F.col("winners") / in_decade).alias("share"), "mean_age")
+
+
+def column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of every number and text column, with moments or first and last text."""
+    return summary_with_texts(award_winners(spark, folder))
+
+
+def birth_year_range(spark: SparkSession, folder: str, century: int = CENTURY) -> DataFrame:
+    """Rows, rows without a birth year, and the earliest and latest birth year, in SQL."""
+    view = register_view(birth_year_repair_in_sql(spark, folder, century), view_name("birth_years"))
+    return spark.sql(
+        "SELECT count(*) AS `rows`, count(*) - count(BYR) AS missing, "
+        f"min(BYR) AS min_BYR, max(BYR) AS max_BYR FROM {view}"
+    )
+
+
 # ---------------------------------------------------------------- DuckDB SQL of the results
 
 _DUCK_PARSED = r"""
@@ -802,6 +843,40 @@ SELECT b.unit_id, b.date_of_birth, b.BYR, u.unit_BYR, b.year_of_award,
 FROM byr b LEFT JOIN units u ON b.unit_id = u.unit_id
 """
 
+_DUCK_CURRENT = """QUALIFY row_number() OVER (
+  PARTITION BY unit_id ORDER BY last_judgment_at DESC NULLS LAST, trusted_judgments DESC NULLS LAST, {}) = 1
+""".format(", ".join(f"{f.name} ASC NULLS LAST" for f in AWARD_WINNERS.fields))
+
+CURRENT_UNITS_SQL = "SELECT * FROM award_winners " + _DUCK_CURRENT
+
+TREND_BY_DECADE_SQL = _DUCK_PARSED + f""",
+units AS (SELECT * FROM byr {_DUCK_CURRENT}),
+grouped AS (
+  SELECT CAST(floor(year_of_award / 10) * 10 AS INTEGER) AS decade,
+         lower(trim(race_ethnicity, ' ')) AS race, count(*) AS winners, avg(Age) AS mean_age
+  FROM units GROUP BY ALL)
+SELECT decade, race, winners, winners / sum(winners) OVER (PARTITION BY decade) AS share, mean_age
+FROM grouped
+"""
+
+COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count({f.name}) AS count, "
+    + (
+        f"NULL AS mean, NULL AS stddev, NULL AS min, NULL AS max, "
+        f"min({f.name}) AS min_text, max({f.name}) AS max_text"
+        if isinstance(f.dataType, T.StringType)
+        else f"avg({f.name}) AS mean, stddev_samp({f.name}) AS stddev, CAST(min({f.name}) AS DOUBLE) AS min, "
+        f"CAST(max({f.name}) AS DOUBLE) AS max, NULL AS min_text, NULL AS max_text"
+    )
+    + " FROM award_winners"
+    for f in AWARD_WINNERS.fields
+    if isinstance(f.dataType, (T.StringType, T.NumericType))
+)
+
+BIRTH_YEAR_RANGE_SQL = _DUCK_PARSED + """
+SELECT count(*) AS rows, count(*) - count(BYR) AS missing, min(BYR) AS min_BYR, max(BYR) AS max_BYR FROM byr
+"""
+
 GOLD_AGREEMENT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{f}' AS field, count(*) AS golden_rows,
        count(*) FILTER (WHERE agrees) AS agreeing,

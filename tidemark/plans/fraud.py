@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import quoted
+from tidemark.functions import col_of, quoted
+from tidemark.functions.casts import as_text
 from tidemark.operators.frequency import crosstab
 from tidemark.operators.keys import drop_exact_duplicates, key_audit as audit_key
 from tidemark.operators.layout import cluster_by_key, partition_profile as profile_partitions
@@ -66,7 +67,7 @@ def csv_ingest(spark: SparkSession, csv_folder: str) -> DataFrame:
     The declared schema replaces inference, so no pass over the data happens
     before the job runs and a null stays null.
     """
-    return read_csv(spark, csv_folder, CARD_ACCOUNTS, header=True)
+    return read_csv(spark, csv_folder, CARD_ACCOUNTS, header=True, multi_line=False)
 
 
 def state_relayout(
@@ -88,7 +89,7 @@ def state_relayout(
     target = target or run_dir(spark, "fraud_state_relayout")
     laid_out = cluster_by_key(card_accounts(spark, folder), "state", num_partitions)
     write_csv(laid_out, target, header=True, mode=mode)
-    return read_csv(spark, target, CARD_ACCOUNTS, header=True)
+    return read_csv(spark, target, CARD_ACCOUNTS, header=True, multi_line=False)
 
 
 def partition_profile(spark: SparkSession, folder: str, num_partitions: int = 200) -> DataFrame:
@@ -279,7 +280,7 @@ def first_account_per_state(spark: SparkSession, folder: str) -> DataFrame:
 def gender_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every row with the gender code added as text under its own name."""
     df = card_accounts(spark, folder)
-    return df.withColumn("gender_text", F.col("gender").cast("string"))
+    return df.withColumn("gender_text", as_text(F.col("gender")))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
@@ -308,6 +309,54 @@ def state_context(spark: SparkSession, folder: str) -> DataFrame:
                                                    "state_fraud_rate", "state_mean_balance")
 
 
+DECILE_MEASURES = ("balance", "numTrans", "numIntlTrans", "creditLine")
+
+
+def rate_by_decile(
+    spark: SparkSession, folder: str, measures: Sequence[str] = DECILE_MEASURES
+) -> DataFrame:
+    """Fraud rate and lift per decile of each whole-number measure, after duplicate removal.
+
+    Equal values share a decile, which follows from the share of smaller values;
+    missing values form decile 0.  Accounts are first counted per value; the
+    counts are then summed in blocks of 65,536 neighbouring values, so no task
+    needs all values of a measure.
+    """
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), col_of(m).cast("int").alias("value")) for m in measures])
+    counts = stored(
+        deduplicated(spark, folder)
+        .select("fraudRisk", F.inline(values))
+        .groupBy("measure", "value")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("fraudRisk") == 1).alias("frauds"))
+        .withColumn("block", F.shiftright("value", 16)),
+        "fraud_value_counts",
+    )
+    measure = Window.partitionBy("measure")
+    earlier = measure.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        counts.filter("value is not null")
+        .groupBy("measure", "block")
+        .agg(F.sum("accounts").alias("n"))
+        .select("measure", "block", F.sum("n").over(earlier).alias("in_earlier"), F.sum("n").over(measure).alias("total"))
+    )
+    in_block = Window.partitionBy("measure", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    deciles = (
+        counts.join(blocks, ["measure", "block"], "left")
+        .withColumn("smaller", F.coalesce("in_earlier", F.lit(0)) + F.coalesce(F.sum("accounts").over(in_block), F.lit(0)))
+        .withColumn("decile", F.expr("cast(if(value is null, 0, 10 * smaller div total + 1) as int)"))
+        .groupBy("measure", "decile")
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("accounts").alias("accounts"),
+            F.sum("frauds").alias("frauds"),
+        )
+    )
+    rate = F.col("frauds") / F.col("accounts")
+    overall = F.sum("frauds").over(measure) / F.sum("accounts").over(measure)
+    return deciles.select("*", rate.alias("fraud_rate"), F.try_divide(rate, overall).alias("lift"))
+
+
 # ---------------------------------------------------------------- samples and scoring
 
 def sample_bernoulli(
@@ -335,14 +384,13 @@ def risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     sides); the model is fitted on training rows only and every held-out
     row, missing features included, gets a probability ``score``.
     """
-    # The fit makes several passes (imputation, category index, optimiser);
-    # a reliable checkpoint in the shared checkpoint folder keeps them from
-    # repeating the duplicate-removal shuffle.
-    df = deduplicated(spark, folder).checkpoint(eager=True)
+    df = card_accounts(spark, folder)
     held_out = keyed_test_rows(F.col(KEY))
-    train = df.filter(~held_out)
-    test = df.filter(held_out)
+    test = drop_exact_duplicates(df.filter(held_out))
+    # the fit makes several passes over the training rows
+    train = drop_exact_duplicates(df.filter(~held_out)).persist()
     model = fit_outcome_model(train, "fraudRisk", SCORING_NUMERIC, SCORING_CATEGORICAL)
+    train.unpersist()
     return score_rows(
         model, test, SCORING_NUMERIC, SCORING_CATEGORICAL, keep=(KEY, "fraudRisk")
     )
@@ -486,3 +534,17 @@ FROM card_accounts a LEFT JOIN (
          avg(balance) AS state_mean_balance
   FROM card_accounts GROUP BY state) s ON a.state = s.state
 """
+
+RATE_BY_DECILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM card_accounts),
+long AS ({values}),
+placed AS (
+  SELECT *, CASE WHEN v IS NULL THEN 0 ELSE
+    10 * (rank() OVER (PARTITION BY measure, v IS NULL ORDER BY v) - 1)
+      // count(*) OVER (PARTITION BY measure, v IS NULL) + 1 END AS decile
+  FROM long)
+SELECT measure, CAST(decile AS INTEGER) AS decile, min(v) AS low, max(v) AS high, count(*) AS accounts,
+       count(*) FILTER (WHERE fraudRisk = 1) AS frauds, avg(fraudRisk) AS fraud_rate,
+       avg(fraudRisk) / nullif((SELECT avg(fraudRisk) FROM d), 0) AS lift
+FROM placed GROUP BY measure, decile
+""".format(values=" UNION ALL ".join(f"SELECT '{m}' AS measure, {m} AS v, fraudRisk FROM d" for m in DECILE_MEASURES))

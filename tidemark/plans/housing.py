@@ -13,19 +13,22 @@ the predicates into the Parquet scan and reads only the columns used.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
-from tidemark.functions.numeric import bands, safe_ratio, threshold_flag
+from tidemark.functions.numeric import bands, is_finite, safe_ratio, threshold_flag
 from tidemark.operators.profile import (
+    correlations as correlate,
     describe as describe_columns,
     nan_counts as count_nans,
     null_counts as count_nulls,
     schema_report,
     summary_table,
 )
+from tidemark.operators.scoring import estimate_values, fit_value_model
 from tidemark.session import run_dir
 from tidemark.sources.files import write_json_lines
 from tidemark.sources.tables import housing_blocks, table_path
@@ -204,6 +207,52 @@ def band_profile(
     )
 
 
+def value_by_band_and_age(
+    spark: SparkSession, folder: str, edges: Sequence[float] = INCOME_EDGES, years: int = 10
+) -> DataFrame:
+    """Blocks and mean house value per income band and housing-age band.
+
+    ``age_from`` is the band's first year; a missing age is a band of its own.
+    House values that are null, NaN or 0 are left out of the mean.
+    """
+    age, value = F.col("housing_median_age"), F.col("median_house_value")
+    age_from = F.when(is_finite(age), F.floor(age / years) * years).cast("int")
+    return (
+        _banded(housing_blocks(spark, folder), edges)
+        .groupBy("Room_cat", age_from.alias("age_from"))
+        .agg(
+            F.count(F.lit(1)).alias("blocks"),
+            F.avg(F.when(~F.isnan(value) & (value != 0), value)).alias("mean_house_value"),
+        )
+    )
+
+
+def correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of columns over the rows where both are finite."""
+    return correlate(housing_blocks(spark, folder))
+
+
+def value_estimates(spark: SparkSession, folder: str, training_rows: int = 1_000_000) -> DataFrame:
+    """Estimated house value of every block whose population is a multiple of 5.
+
+    A random forest learns from the other blocks with a known value, of which a
+    hash picks about ``training_rows`` if there are more.  Missing attributes are
+    a value of their own to the trees.  Without any block to learn from the
+    estimate is 0.
+    """
+    df = housing_blocks(spark, folder)
+    value = F.col("median_house_value")
+    attributes = [c for c in df.columns if c != "median_house_value"]
+    held_out = F.coalesce(F.col("population") % 5 == 0, F.lit(False))
+    usable = df.filter(~held_out & is_finite(value) & (value != 0))
+    n = usable.count()
+    if not n:
+        return df.filter(held_out).withColumn("estimate", F.lit(0.0))
+    chance = F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)) / 1_000_000
+    model = fit_value_model(usable.filter(chance < training_rows / n), "median_house_value", attributes)
+    return estimate_values(model, df.filter(held_out), attributes, "estimate")
+
+
 # ---------------------------------------------------------------- DuckDB SQL of the results
 
 _COLUMNS = (
@@ -302,3 +351,18 @@ SELECT {_BAND} AS Room_cat, count(*) AS blocks,
          FILTER (WHERE housing_median_age IS NOT NULL) AS old_share
 FROM housing_blocks GROUP BY 1
 """
+
+VALUE_BY_BAND_AND_AGE_SQL = f"""
+SELECT {_BAND} AS Room_cat,
+       CAST(CASE WHEN isfinite(housing_median_age) THEN floor(housing_median_age / 10) * 10 END AS INTEGER) AS age_from,
+       count(*) AS blocks,
+       avg(median_house_value) FILTER (WHERE NOT isnan(median_house_value) AND median_house_value <> 0) AS mean_house_value
+FROM housing_blocks GROUP BY 1, 2
+"""
+
+CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
+       CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+FROM housing_blocks WHERE isfinite({a}) AND isfinite({b})"""
+    for a, b in combinations(_COLUMNS, 2)
+)

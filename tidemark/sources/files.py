@@ -63,18 +63,30 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, mode: str = "err
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, *, header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    *,
+    header: bool = True,
+    infer: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV file or a folder of part files as one table.
 
     With ``header`` set, the first line of every part is skipped.  Columns
-    are matched by position against ``schema``.
+    are matched by position against ``schema``; without one they are inferred,
+    or all text with ``infer=False``.  ``multi_line=False`` is for tables whose
+    values hold no line breaks: Spark then splits large files over many tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
+    reader = (
+        spark.read.options(**CSV_READ_OPTIONS)
+        .option("header", str(header).lower())
+        .option("multiLine", str(multi_line).lower())
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(infer).lower())
     return reader.csv(path)
 
 

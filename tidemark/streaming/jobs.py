@@ -84,7 +84,7 @@ def start_daily_unit_counts(
     log_path: str,
     checkpoint: str,
     *,
-    lateness: str = "36 days",
+    lateness: str | None = None,
     file_format: str = "parquet",
     file_pattern: str | None = None,
     files_per_trigger: int | None = None,
@@ -92,20 +92,21 @@ def start_daily_unit_counts(
 ) -> StreamingQuery:
     """Stream award rows and keep per (day, award, unit) row counts.
 
-    Rows without a judgment time are skipped.  The watermark trails the
-    latest judgment time by ``lateness``: rows later than that still count,
-    and a day's state is dropped once no row can reach it any more.
+    Rows without a judgment time are skipped.  All others count, however late,
+    so the state grows with the number of units.  Where rows are known to be at
+    most ``lateness`` behind the latest one, passing it lets Spark drop the state
+    of finished days, and drop rows that are later still.
     """
     rows = _file_stream(spark, source, AWARD_WINNERS, file_format, file_pattern, files_per_trigger)
     # The judgment time has no zone; its wall clock read as UTC gives the
     # instant that drives the watermark and day windows, whatever the session
     # time zone, while the output day is taken from the wall clock itself.
     event = F.timestamp_seconds(F.unix_timestamp("last_judgment_at"))
+    judged = rows.filter(F.col("last_judgment_at").isNotNull()).withColumn("_event", event)
+    if lateness:
+        judged = judged.withWatermark("_event", lateness)
     counts = (
-        rows.filter(F.col("last_judgment_at").isNotNull())
-        .withColumn("_event", event)
-        .withWatermark("_event", lateness)
-        .groupBy(
+        judged.groupBy(
             F.window("_event", "1 day"),
             F.to_date("last_judgment_at").alias("judgment_day"),
             "award",
@@ -134,7 +135,7 @@ def table_files(folder: str, name: str) -> str:
 
 
 def run_daily_unit_counts(
-    spark: SparkSession, folder: str, workdir: str | None = None, lateness: str = "36 days"
+    spark: SparkSession, folder: str, workdir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Stream ``award_winners.parquet`` from ``folder`` to the end and return the
     final counts, written as a table under ``workdir``."""
