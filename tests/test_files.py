@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tidemark.plans import awards, fraud, housing
 from tidemark.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
-from tidemark.sources.schemas import AWARD_WINNERS, HOUSING_BLOCKS
+from tidemark.sources.schemas import AWARD_WINNERS, CARD_ACCOUNTS, HOUSING_BLOCKS
 from tidemark.sources.tables import award_winners, card_accounts, housing_blocks
 
 EDGE_SCHEMA = T.StructType([
@@ -126,15 +126,33 @@ def test_modern_table_is_readable_by_name(spark, odd, scratch):
 
 def test_state_partitioned_table_prunes_and_spreads(spark, odd, scratch):
     target = os.path.join(scratch, "by_state")
-    everything = fraud.state_partitioned_table(spark, odd, target, files_per_state=3)
+    everything = fraud.state_partitioned_table(spark, odd, target)
     assert _bag(everything) == _bag(card_accounts(spark, odd))
     folders = [d for d in os.listdir(target) if d.startswith("state=")]
     assert len(folders) == card_accounts(spark, odd).select("state").distinct().count()
-    for d in folders:
-        files = [f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
-        assert 1 <= len(files) <= 3
-    some = fraud.state_partitioned_table(spark, odd, target, files_per_state=3, states=[5, 40],
-                                         mode="overwrite")
+    some = fraud.state_partitioned_table(spark, odd, target, states=[5, 40], mode="overwrite")
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "state" in plan
     assert _bag(some) == _bag(card_accounts(spark, odd).filter("state IN (5, 40)"))
+
+
+def test_large_states_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(40_000).selectExpr(
+        "cast(id as int) custID", "cast(if(id < 30000, 5, id % 4) as int) state", "cast(hash(id) as int) balance", "0 fraudRisk"
+    )
+    columns = [f"cast({f.name if f.name in rows.columns else 'null'} as {f.dataType.simpleString()}) {f.name}" for f in CARD_ACCOUNTS]
+    rows.repartition(6).selectExpr(*columns).write.parquet(f"{scratch}/card_accounts.parquet")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        assert fraud.state_partitioned_table(spark, scratch, f"{scratch}/by_state").count() == 40_000
+    finally:
+        spark.conf.set(size, before)
+    files = {s: len([f for f in os.listdir(f"{scratch}/by_state/state={s}") if f.endswith(".parquet")]) for s in (0, 5)}
+    assert files[0] == 1 and files[5] > 2
+
+
+def test_files_are_bounded_by_rows(spark, scratch):
+    write_csv(spark.range(10).coalesce(1), f"{scratch}/bounded", rows_per_file=4)
+    assert len([f for f in os.listdir(f"{scratch}/bounded") if f.endswith(".csv")]) == 3

@@ -118,3 +118,57 @@ def test_types_of_delivered_files(spark, scratch):
         "flag": ("boolean", 3, 3, 3, "true"), "day": ("date", 2, 2, 0, None), "time": ("timestamp_ntz", 2, 2, 0, None),
         "mixed": ("string", 4, 4, 3, "?"), "wrong_day": ("string", 4, 3, 3, "2023-02-29"), "nothing": ("string", 0, 0, 0, None),
     }
+
+
+@pytest.fixture()
+def accounts(spark, scratch):
+    rows = [
+        (1, 1, 5, 100, 0), (1, 1, 5, 100, 0), (1, 1, 5, 300, 1), (2, 2, 5, None, 0),
+        (3, 2, 34, 9000, 1), (4, None, 36, 50, 0), (5, 2, 36, 4180, 0),
+    ]
+    names = ("custID", "gender", "state", "balance", "fraudRisk")
+    save(spark, scratch, "card_accounts", CARD_ACCOUNTS, [dict(zip(names, row, strict=True)) for row in rows])
+    return scratch
+
+
+def test_account_segments(spark, accounts):
+    def got(job):
+        return {tuple(r) for r in job(spark, accounts).collect()}
+
+    assert got(fraud.state_scorecard) == {
+        (5, 4, 2, 100, 300, 500 / 3, 0.25, 1), (34, 1, 1, 9000, 9000, 9000.0, 1.0, 1), (36, 2, 2, 50, 4180, 2115.0, 0.0, 0),
+    }
+    assert got(fraud.high_balance_states) == {(34, 9000.0)}
+    assert got(fraud.min_balance_upper_states) == {(36, 50)}
+    assert got(fraud.gender_risk_crosstab) == {("1", 2, 1), ("2", 2, 1), ("null", 1, 0)}
+    assert got(fraud.gender_risk_crosstab_subset) == {("2", 1, 1)}
+    assert got(fraud.gender_counts) == {(1, 2), (2, 3), (None, 1)}
+    assert got(fraud.first_account_per_state) == {(5, 1, 100), (34, 3, 9000), (36, 4, 50)}
+    assert got(fraud.key_audit) == {(7, 7, 0, 5, 5, 2, 6)}
+    assert got(fraud.risk_frequency_sql) == {(0, 5), (1, 2)}
+
+
+def test_account_quality(spark, accounts):
+    got = {r.column_name: r for r in fraud.quality_report(spark, accounts).collect()}
+    assert len(got) == 9
+    assert tuple(got["custID"])[1:6] == (7, 6, 6, 0.0, 5) and got["custID"].key_surplus == 1
+    assert tuple(got["balance"])[1:4] == (7, 6, 5) and got["balance"].null_fraction == pytest.approx(1 / 6)
+    assert (got["balance"]["mean"], got["balance"].min, got["balance"].max) == (2726.0, 50.0, 9000.0)
+    assert got["balance"].key_surplus is None and got["creditLine"].present == 0
+
+
+def test_block_filters(spark, scratch):
+    names = ("population", "households", "median_income", "total_rooms", "longitude")
+    rows = [(227.0, 199.0, 2.0, 10.0, -120.0), (228.0, 200.0, 24.0, 30.0, -120.0), (1.0, 5.0, 24.1, None, -121.0),
+            (2.0, 900.0, None, 20.0, -121.0)]
+    save(spark, scratch, "housing_blocks", HOUSING_BLOCKS, [dict(zip(names, row, strict=True)) for row in rows])
+
+    def populations(job):
+        return [r.population for r in job(spark, scratch).collect()]
+
+    assert sorted(populations(housing.small_households)) == [1.0, 227.0]
+    assert populations(housing.population_match) == [227.0]
+    assert sorted(populations(housing.income_between)) == [227.0, 228.0]
+    assert populations(housing.top_rooms) == [228.0, 2.0, 227.0, 1.0]
+    assert {tuple(r) for r in housing.blocks_per_longitude(spark, scratch).collect()} == {(-120.0, 2), (-121.0, 2)}
+    assert {tuple(r) for r in housing.income_per_longitude(spark, scratch).collect()} == {(-120.0, 13.0), (-121.0, 24.1)}

@@ -10,6 +10,7 @@ aggregated row, never by collecting to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -307,12 +308,10 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
 
     Moments come from one aggregate over the distinct rows (the table grouped
     by all its columns, copies pre-counted per partition).  Distinct counts
-    come from a second aggregate; as distinct values are the same before and
-    after removing duplicates, Spark computes them straight from the scan
-    with one shuffle of per-partition distinct values.  Keeping the two apart
-    means the ordinary statistics are not pushed through the row expansion
-    that several distinct counts need.  The two nine-row results are joined
-    on the column name.
+    come from the table as it is, since removing duplicates does not change
+    them.  The key is audited by itself: counting it with the other columns
+    would copy each row once more for a column with about as many values as
+    rows.  The small results are joined on the column name.
     """
     from tidemark.operators.keys import COPIES, distinct_rows_with_copies
 
@@ -357,15 +356,20 @@ def column_quality(df: DataFrame, key: str | None = None) -> DataFrame:
             for i, c in enumerate(cols)
         ],
     )
-    distinct = _rows_of(
-        grouped.agg(*[F.count_distinct(col_of(c)).alias(f"distinct_{i}") for i, c in enumerate(cols)]),
-        [
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(f"distinct_{i}").alias("distinct_values")
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+
+    def distinct_values(names: list[str]) -> DataFrame:
+        return _rows_of(
+            df.agg(*[F.count_distinct(col_of(c)).alias(f"distinct_{i}") for i, c in enumerate(names)]),
+            [
+                F.struct(
+                    F.lit(c).alias("column_name"), F.col(f"distinct_{i}").alias("distinct_values")
+                )
+                for i, c in enumerate(names)
+            ],
+        )
+
+    parts = [[c for c in cols if c == key], [c for c in cols if c != key]]
+    distinct = reduce(DataFrame.union, [distinct_values(names) for names in parts if names])
     surplus = F.when(
         F.col("column_name") == F.lit(key), F.col("present") - F.col("distinct_values")
     ).cast("bigint")

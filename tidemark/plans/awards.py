@@ -224,6 +224,10 @@ def top_birth_regions(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 # ---------------------------------------------------------------- files and tables
 
+#: Rows in one exported CSV file, about 100 MB.
+EXPORT_ROWS = 250_000
+
+
 def cleaned_csv_roundtrip(
     spark: SparkSession,
     folder: str,
@@ -242,7 +246,7 @@ def cleaned_csv_roundtrip(
     mode = mode or ("overwrite" if target is None else "errorifexists")
     target = target or run_dir(spark, "award_cleaned_csv")
     cleaned = with_place(with_birth_year(award_winners(spark, folder), century))
-    write_csv(cleaned, target, header=True, mode=mode)
+    write_csv(cleaned, target, header=True, mode=mode, rows_per_file=EXPORT_ROWS)
     return read_csv(spark, target, CLEANED_SCHEMA, header=True)
 
 
@@ -252,7 +256,7 @@ def raw_csv_export(spark: SparkSession, folder: str, target: str | None = None)
     The write refuses an existing target and leaves it untouched.
     """
     target = target or run_dir(spark, "award_raw_csv")
-    write_csv(award_winners(spark, folder), target, header=False, mode="errorifexists")
+    write_csv(award_winners(spark, folder), target, header=False, rows_per_file=EXPORT_ROWS)
     return read_csv(spark, target, AWARD_WINNERS, header=False)
 
 

@@ -103,24 +103,20 @@ def state_partitioned_table(
     spark: SparkSession,
     folder: str,
     target: str | None = None,
-    files_per_state: int = 4,
     states: Sequence[int] | None = None,
     mode: str | None = None,
 ) -> DataFrame:
     """Store the accounts as Parquet in ``state=<code>`` folders and read them back.
 
-    Rows are spread over ``files_per_state`` writers within each state, so a
-    dominant state is written by several tasks instead of one.  Reading with
+    Adaptive execution sizes the writers by their data: small states share a
+    task and a dominant state is split over several.  Reading with
     ``states`` touches only those states' folders (partition pruning).
     A ``target`` of the caller's is replaced only with ``mode="overwrite"``.
     """
     mode = mode or ("overwrite" if target is None else "errorifexists")
     target = target or run_dir(spark, "fraud_state_partitioned")
-    df = card_accounts(spark, folder)
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_state))
-    df.repartition(F.col("state"), spread).write.mode(mode).partitionBy("state").parquet(
-        target
-    )
+    balanced = card_accounts(spark, folder).hint("rebalance", "state")
+    balanced.write.mode(mode).partitionBy("state").parquet(target)
     back = spark.read.schema(CARD_ACCOUNTS).parquet(target)
     if states is not None:
         back = back.filter(F.col("state").isin(*states))
@@ -187,9 +183,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: rows before and after duplicate removal, presence, distinct
     values, mean, deviation, extremes and skewness, plus the key surplus.
 
-    The table is read with its declared schema and grouped once by all
-    columns; rows before removal are the sum of copies and every statistic
-    after removal is taken over the distinct rows.
+    The table is read with its declared schema.  custID's distinct values are
+    counted before duplicates are removed; the other statistics are taken over
+    the distinct rows, and rows before removal are the sum of their copies.
     """
     return column_quality(card_accounts(spark, folder), key=KEY)
 

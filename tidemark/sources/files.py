@@ -48,16 +48,21 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, *, header: bool = True, mode: str = "errorifexists") -> None:
+def write_csv(
+    df: DataFrame, path: str, *, header: bool = True, mode: str = "errorifexists", rows_per_file: int = 0
+) -> None:
     """Write ``df`` as a folder of CSV part files.
 
     ``mode`` is Spark's save mode: ``errorifexists`` (the default) refuses to
-    touch an existing target, ``overwrite`` replaces it.
+    touch an existing target, ``overwrite`` replaces it.  ``rows_per_file``
+    bounds the files of tables with line breaks in their values, as one task
+    must read such a file from start to end; 0 means no bound.
     """
     (
         df.write.mode(mode)
         .options(**CSV_WRITE_OPTIONS)
         .option("header", str(header).lower())
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
 
