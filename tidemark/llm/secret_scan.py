@@ -29,7 +29,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 OPERATOR = re.compile(r"[:=]")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.\-]{0,127})["']?[\x20\t]*:?\Z""")
+NAME = r"[A-Za-z_][A-Za-z0-9_.\-]{0,127}"
+#: A type with its generic arguments, as in ``Optional[str]``, ``&'static str`` or ``string | null``.
+TYPE = r"""(?:[&*?]*(?:'\w+\x20+)?(?:(?:mut|readonly)\x20+)?(?:\[\])?[A-Za-z_][\w.]*(?:::\w+)*(?:[\[<][^=\n]{0,80}[\]>])?(?:\[\])*[?!]?)"""
+TYPES = rf"{TYPE}(?:\x20*\|\x20*{TYPE}){{0,4}}"
+BUILT_IN = r"(?:str|string|String|text|char|bytes?|rune|any|object|bool|int|integer|long|float|double|number)"
+BUILT_IN_TYPE = re.compile(rf"{BUILT_IN}(?:\[\])*\Z")
+#: The name before an operator, with its subscripts if it has any: ``config["client_secret"]``.
+NAME_BEFORE = re.compile(rf"""((?:{NAME})?(?:\[[^\[\]\n]{{1,128}}\])+|{NAME}(?:\[\])?)["']?[\x20\t]*:?\Z""")
+#: The name before a type: ``api_token: str``, ``var dbPassword string``.
+TYPED_BEFORE = re.compile(
+    rf"""(?:({NAME})["']?[?!]?[\x20\t]*:[\x20\t]*{TYPES}|\bvar[\x20\t]+({NAME})[\x20\t]+{TYPE}|({NAME})[\x20\t]+[*\[\]]*{BUILT_IN})[\x20\t]*\Z"""
+)
+#: What follows a colon that only gives the type of an assigned name.
+TYPE_AFTER = re.compile(rf"""[\x20\t]*{TYPES}(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["']))""")
 VALUE_AFTER = re.compile(
     r"""[=>]?[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][A-Za-z0-9_.]*(?![^\s;,)\]}]))|([^\s"'`;,(){}\[\]<>]+))"""
 )
@@ -57,21 +70,38 @@ def literal_score(value: str) -> float:
     return min(1.0, -sum(c * math.log2(c / n) for c in Counter(value).values()) / 24)
 
 
+def target_names(text: str, at: int) -> list[str]:
+    """Names that the operator at ``at`` gives a value to.
+
+    A word after a colon may be a type or, as in a log line, the name itself;
+    unless it is a built-in type, both words count.
+    """
+    start = max(0, at - 264)
+    start = max(start, text.rfind("\n", start, at) + 1)
+    name = NAME_BEFORE.search(text, start, at)
+    names = [name[1]] if name and not BUILT_IN_TYPE.match(name[1]) else []
+    if text[at] == "=":
+        typed = TYPED_BEFORE.search(text, start, at)
+        names += [typed[typed.lastindex]] if typed else []
+    return names
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through another name."""
     known: dict[str, tuple[int, int]] = {}
     found = set()
     for operator in OPERATOR.finditer(text):
-        at = operator.start()
-        name = NAME_BEFORE.search(text, max(0, at - 132), at)
         value = VALUE_AFTER.match(text, operator.end())
-        if not name or not value:
+        if not value or operator[0] == ":" and TYPE_AFTER.match(text, operator.end()):
+            continue
+        names = target_names(text, operator.start())
+        if not names:
             continue
         span = value.span(value.lastindex)
         if value.lastindex == 3:
             span = known.get(value[3], span)
-        known[name[1]] = span
-        if name_score(name[1]) * literal_score(text[slice(*span)]) >= 0.6:
+        known.update(dict.fromkeys(names, span))
+        if max(map(name_score, names)) * literal_score(text[slice(*span)]) >= 0.6:
             found.add(span)
     return sorted(found)
 
