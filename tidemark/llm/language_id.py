@@ -22,8 +22,7 @@ from tidemark.sources.tables import read_table
 
 UNKNOWN = "und"
 ORDER = 3
-#: The most frequent bytes of the training texts are symbols of their own; the others share one.
-SYMBOLS = 40
+SYMBOLS = 256
 
 
 def held_out(doc_id: Column) -> Column:
@@ -59,61 +58,78 @@ def context_counts(rows: DataFrame) -> pd.DataFrame:
     return counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each symbol after each context of ``ORDER`` symbols.
-
-    ``counts`` has one axis for each symbol of a run.  Escapes are weighted as
-    in method C: as often as the context had different next symbols.
-    """
-    size = counts.shape[-1]
-    chance = np.full(size, 1 / size, np.float32)
-    for order in range(counts.ndim):
-        seen = counts.sum(axis=tuple(range(counts.ndim - 1 - order)))
-        total = seen.sum(axis=-1, keepdims=True)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True, dtype=np.float32)
-        kinds = np.where(kinds < size, kinds, 0)  # nothing is left to escape to
-        below = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / below, 1)
-        # an escape leaves the symbols that this context has not had
-        free = np.maximum(1 - np.where(seen > 0, chance, 0).sum(axis=-1, keepdims=True), 1e-6)
-        chance = np.where(seen > 0, seen / below, escape * chance / np.where(total > 0, free, 1)).astype(np.float32)
+def bits_of(chance: np.ndarray) -> np.ndarray:
     return -np.log2(np.maximum(chance, 1e-9)).astype(np.float32)
 
 
+def found_at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether each is really there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 class Trees:
-    """The frozen context trees of all languages."""
+    """The frozen context trees of all languages.
+
+    Only contexts and runs that occur are stored, in sorted arrays: for each
+    context length the runs with their code lengths, and the contexts with the
+    cost of an escape.  Escapes are weighted as in method C: as often as the
+    context had different next bytes.
+    """
 
     def __init__(self, model: bytes):
         counts = pd.read_parquet(io.BytesIO(model))
         self.langs = sorted(counts.lang.unique())
-        run, n = counts.run.to_numpy(np.int64), counts.n.to_numpy(np.int64)
-        frequency = np.bincount(run & 255, weights=n, minlength=256)
-        self.symbol_of = np.full(256, SYMBOLS - 1, np.uint32)
-        own = np.argsort(-frequency, kind="stable")[: SYMBOLS - 1]
-        self.symbol_of[own] = np.arange(len(own))
-        symbols = [self.symbol_of[run >> 8 * k & 255] for k in range(ORDER, -1, -1)]
-        tables = []
-        for lang in self.langs:
-            mine = (counts.lang == lang).to_numpy()
-            table = np.zeros((SYMBOLS,) * (ORDER + 1), np.float32)
-            np.add.at(table, tuple(s[mine] for s in symbols), n[mine])
-            tables.append(code_lengths(table).ravel())
-        self.bits = np.stack(tables, axis=1) if tables else np.zeros((SYMBOLS ** (ORDER + 1), 0), np.float32)
+        if not self.langs:
+            return
+        lang = np.searchsorted(self.langs, counts.lang)
+        run, n = counts.run.to_numpy(np.uint32), counts.n.to_numpy(np.float64)
+        self.levels = []
+        keys, chance = np.zeros(1, np.uint32), np.full((1, len(self.langs)), 1 / SYMBOLS)
+        for order in range(ORDER + 1):
+            shorter, below = keys, chance
+            keys, place = np.unique(run & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            seen = np.zeros((len(keys), len(self.langs)))
+            np.add.at(seen, (place, lang), n)
+            below = below[np.searchsorted(shorter, keys & np.uint32(256**order - 1))]
+            contexts, first, of = np.unique(keys >> np.uint32(8), return_index=True, return_inverse=True)
+            total = np.add.reduceat(seen, first)
+            kinds = np.add.reduceat((seen > 0).astype(float), first)
+            kinds = np.where(kinds < SYMBOLS, kinds, 0)  # nothing is left to escape to
+            # an escape leaves the bytes that this context has not had
+            free = np.maximum(1 - np.add.reduceat(np.where(seen > 0, below, 0), first), 1e-6)
+            weight = np.maximum(total + kinds, 1)
+            escape = np.where(total > 0, kinds / weight / free, 1)
+            chance = np.where(seen > 0, seen / weight[of], escape[of] * below)
+            self.levels.append((keys, bits_of(chance), contexts, bits_of(escape)))
+
+    def code_lengths(self, runs: np.ndarray) -> np.ndarray:
+        """Bits for the last byte of each run of ``ORDER + 1`` bytes under each language."""
+        bits = np.zeros((len(runs), len(self.langs)), np.float32)
+        left = np.arange(len(runs))
+        for order in range(ORDER, -1, -1):
+            keys, lengths, contexts, escapes = self.levels[order]
+            wanted = runs[left] & np.uint32(256 ** (order + 1) - 1)
+            at, there = found_at(keys, wanted)
+            bits[left[there]] += lengths[at[there]]
+            left, wanted = left[~there], wanted[~there]
+            at, there = found_at(contexts, wanted >> np.uint32(8))
+            bits[left[there]] += escapes[at[there]]
+        bits[left] += np.log2(SYMBOLS)
+        return bits
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Bits of each text under each language."""
         raws = [t.lower().encode() for t in texts]
         pad = b" " * ORDER
-        symbols = self.symbol_of[np.frombuffer(pad + pad.join(raws), np.uint8)]
+        symbols = np.frombuffer(pad + pad.join(raws), np.uint8)
         runs = np.zeros(len(symbols) - ORDER, np.uint32)
         for k in range(ORDER + 1):
-            runs = runs * SYMBOLS + symbols[k : len(symbols) - ORDER + k]
+            runs = runs << 8 | symbols[k : len(symbols) - ORDER + k]
         ends = np.cumsum([len(raw) + ORDER for raw in raws])
+        bits = self.code_lengths(runs)
         return np.stack(
-            [
-                self.bits[runs[end - ORDER - len(raw) : end - ORDER]].sum(axis=0, dtype=np.float64)
-                for raw, end in zip(raws, ends, strict=True)
-            ]
+            [bits[end - ORDER - len(raw) : end - ORDER].sum(axis=0, dtype=np.float64) for raw, end in zip(raws, ends, strict=True)]
         )
 
 
