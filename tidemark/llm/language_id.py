@@ -4,12 +4,14 @@ Each language has a variable-order context tree over bytes.  A byte is coded by
 the longest context seen with it; each shorter context costs an escape, whose
 probability follows from how many different bytes the longer context had.  The
 frozen trees give the exact code length of a text under every language, and the
-shortest code names the language.
+shortest code names the language, unless even that is far longer than the
+language's own texts need.
 """
 
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,12 @@ from tidemark.sources.tables import read_table
 UNKNOWN = "und"
 ORDER = 3
 SYMBOLS = 256
+#: A text is foreign to a language that needs so many times the bits a byte of its training texts,
+FOREIGN = 2.0
+#: and so many bits more, as a few letters prove nothing.
+SLACK = 64
+#: Numbers, codes and keys belong to no language.
+CODES = re.compile(r"\S*\d\S*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -102,6 +110,7 @@ class Trees:
             escape = np.where(total > 0, kinds / weight / free, 1)
             chance = np.where(seen > 0, seen / weight[of], escape[of] * below)
             self.levels.append((keys, bits_of(chance), contexts, bits_of(escape)))
+        self.usual = (seen * bits_of(chance)).sum(axis=0) / seen.sum(axis=0)  # bits a byte of the training texts
 
     def code_lengths(self, runs: np.ndarray) -> np.ndarray:
         """Bits for the last byte of each run of ``ORDER + 1`` bytes under each language."""
@@ -132,6 +141,18 @@ class Trees:
             [bits[end - ORDER - len(raw) : end - ORDER].sum(axis=0, dtype=np.float64) for raw, end in zip(raws, ends, strict=True)]
         )
 
+    def foreign(self, text: str, bits: np.ndarray) -> bool:
+        """Whether ``text``, of ``bits`` under each language, is in none of them."""
+
+        def far(text: str, bits: np.ndarray) -> bool:
+            best = bits.argmin()
+            return bits[best] > FOREIGN * self.usual[best] * len(text.lower().encode()) + SLACK
+
+        if not far(text, bits):
+            return False
+        words = CODES.sub("", text)
+        return not any(map(str.isalpha, words)) or far(words, self.score([words])[0])
+
 
 def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -> DataFrame:
     """Add to ``docs`` (doc_id, text, lang) a struct ``column``: lang_pred, score.
@@ -139,8 +160,8 @@ def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -
     ``lang`` is read only from the training rows: at most about
     ``rows_per_language`` of each language, none of them held out.  ``score`` is
     the probability of the language given the code lengths.  A null text, one
-    without a letter, and every text when there is nothing to learn from get
-    ``und`` and 0.
+    without a letter, one in none of the learned languages, and every text when
+    there is nothing to learn from get ``und`` and 0.
     """
     model = context_counts(training_rows(in_small_batches(docs), rows_per_language)).to_parquet()
 
@@ -155,8 +176,9 @@ def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -
         def close() -> None:
             bits = known.score([values[k] for k in block])
             odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
-            for k, best, sure in zip(block, bits.argmin(axis=1), 1 / odds.sum(axis=1), strict=True):
-                labels[k], scores[k] = known.langs[best], float(sure)
+            for k, own, sure in zip(block, bits, 1 / odds.sum(axis=1), strict=True):
+                if not known.foreign(values[k], own):
+                    labels[k], scores[k] = known.langs[own.argmin()], float(sure)
 
         for k, text in enumerate(values):
             if text is None or not known.langs or not any(map(str.isalpha, text)):
