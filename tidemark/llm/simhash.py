@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -57,14 +57,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and 64-bit fingerprint of each row of ``docs`` (doc_id, text)."""
+def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """Add to ``docs`` (text) the 64-bit ``fingerprint`` of each row."""
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    return in_small_batches(docs).select("doc_id", hashed("text").alias("fingerprint"))
+    return in_small_batches(docs).withColumn("fingerprint", hashed("text"))
 
 
 def near_links(prints: DataFrame) -> DataFrame:
@@ -88,6 +88,16 @@ def near_links(prints: DataFrame) -> DataFrame:
     )
 
 
+def first_of_groups(prints: DataFrame, order: Column) -> DataFrame:
+    """The smallest ``order`` that each fingerprint reaches over links: fingerprint, first."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("own"))
+    labels = connected_components(near_links(distinct.select("fingerprint")))
+    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = labelled.groupBy("component").agg(F.min("own").alias("reached"))
+    reached = labelled.join(smallest, "component").select("fingerprint", "reached")
+    return distinct.join(reached, "fingerprint", "left").select("fingerprint", F.coalesce("reached", "own").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint, component_id.
 
@@ -95,15 +105,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     and empty texts have fingerprint 0 and are linked like any other; repeated
     rows get a row each; an empty table gives no rows; other columns are ignored.
     """
-    prints = stored(fingerprints(docs, shingle), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    labels = connected_components(near_links(distinct.select("fingerprint")))
-    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("reached"))
-    reached = labelled.join(smallest, "component").select("fingerprint", "reached")
-    groups = distinct.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first_id").alias("component_id")
-    )
+    prints = stored(with_fingerprint(docs.select("doc_id", "text"), shingle).drop("text"), "simhash")
+    groups = first_of_groups(prints, F.col("doc_id")).withColumnRenamed("first", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -114,9 +117,19 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group.
+    """One row of each near-duplicate group: that with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together.
+    Of rows that share this doc_id one stays.  A row without a doc_id stays only
+    where its whole group has none.
     """
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    columns = [F.col(f"doc.`{name}`") for name in docs.columns]
+    # the numbers are written down, as a second reading could deal them differently
+    numbered = stored(
+        with_fingerprint(
+            docs.select(F.struct(*docs.columns).alias("doc"), "text", F.monotonically_increasing_id().alias("row"))
+        ).drop("text"),
+        "numbered_documents",
+    )
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    first = first_of_groups(numbered, order).select("first.row").distinct()
+    return numbered.join(first, "row", "left_semi").select(*columns)
