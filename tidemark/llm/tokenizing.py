@@ -35,7 +35,7 @@ class PieceEncoder(dict[str, bytes]):
     a whole.
     """
 
-    def __init__(self, ranks: bytes, remembered: int = 500_000):
+    def __init__(self, ranks: bytes, remembered: int = 500_000, special_tokens: dict[str, int] = SPECIAL_TOKENS):
         import tiktoken
 
         super().__init__()
@@ -44,7 +44,7 @@ class PieceEncoder(dict[str, bytes]):
             "pieces",
             pat_str=PATTERN,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-            special_tokens=SPECIAL_TOKENS,
+            special_tokens=special_tokens,
         )
         self.code, self.number = ("H", "<u2") if self.encoding.n_vocab <= 1 << 16 else ("I", "<u4")
         self.remembered = remembered
