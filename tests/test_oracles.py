@@ -49,6 +49,13 @@ CASES = [
     (awards.trend_by_decade, awards.TREND_BY_DECADE_SQL),
     (awards.column_summary, awards.COLUMN_SUMMARY_SQL),
     (awards.birth_year_range, awards.BIRTH_YEAR_RANGE_SQL),
+    (awards.validated_load, awards.VALIDATED_LOAD_SQL),
+    (awards.answer_history, awards.ANSWER_HISTORY_SQL),
+    (awards.similar_persons, awards.SIMILAR_PERSONS_SQL),
+    (fraud.rate_subtotals, fraud.RATE_SUBTOTALS_SQL),
+    (fraud.account_conflicts, fraud.ACCOUNT_CONFLICTS_SQL),
+    (fraud.state_outliers, fraud.STATE_OUTLIERS_SQL),
+    (housing.nearby_values, housing.NEARBY_VALUES_SQL),
     (fraud.rate_by_decile, fraud.RATE_BY_DECILE_SQL),
     (housing.value_by_band_and_age, housing.VALUE_BY_BAND_AND_AGE_SQL),
     (housing.correlations, housing.CORRELATIONS_SQL),

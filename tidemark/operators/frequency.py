@@ -103,3 +103,20 @@ def crosstab_cells(
         )
     )
 
+
+
+def rates_with_subtotals(df: DataFrame, by: Sequence[str], outcome: str) -> DataFrame:
+    """Rows, hits and their share for every combination of ``by``, with all subtotals.
+
+    A hit is a row whose ``outcome`` is 1.  ``grouped_by`` names the columns that a row
+    is grouped by, joined by commas; the others are null.  Rows are counted once for
+    the finest groups, whose counts then make up all others.
+    """
+    finest = df.groupBy(*map(col_of, by)).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(col_of(outcome) == 1).alias("_hits"))
+    rows, hits = F.sum("_rows"), F.sum("_hits")
+    return finest.cube(*map(col_of, by)).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]).alias("grouped_by"),
+        rows.alias("rows"),
+        hits.alias("hits"),
+        (hits / rows).alias("rate"),
+    )

@@ -80,13 +80,44 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def first_row_per_key(df: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
-    """One whole row for each ``key``: the first by ``order``, then by all columns.
+def first_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """One whole row for each ``key`` (one or more columns): the first by ``order``, then by all columns.
 
     Values ascend and nulls come last.  The row is a running minimum, so a key
     with very many rows is reduced on each partition before the shuffle.
     """
     compared = [*order, *map(col_of, df.columns)]
     fields = [f for i, c in enumerate(compared) for f in (c.isNull().alias(f"n{i}"), c.alias(f"c{i}"))]
-    first = df.groupBy(col_of(key)).agg(F.min(F.struct(*fields)).alias("_first"))
+    keys = [key] if isinstance(key, str) else key
+    first = df.groupBy(*map(col_of, keys)).agg(F.min(F.struct(*fields)).alias("_first"))
     return first.select(*[F.col(f"_first.c{len(order) + i}").alias(c) for i, c in enumerate(df.columns)])
+
+
+def conflicting_values(df: DataFrame, key: str) -> DataFrame:
+    """Where rows with the same ``key`` disagree, column by column.
+
+    One row per key and other column: ``column_name``, ``distinct_values`` (not null),
+    their ``low`` and ``high``, ``missing`` (whether a row has a null there) and
+    ``versions`` (different rows of the key).  The other columns must share a type.
+    Only keys on two or more rows are looked at closely; null keys are left out.
+    """
+    k = col_of(key)
+    repeated = df.groupBy(k).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), col_of(c).alias("_value")) for c in df.columns if c != key])
+    found = F.col("_value")
+    return (
+        df.join(repeated, key, "left_semi")
+        .dropDuplicates()
+        .select(k, F.inline(values))
+        .groupBy(k, "column_name", found)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(k, "column_name")
+        .agg(
+            F.count(found).alias("distinct_values"),
+            F.min(found).alias("low"),
+            F.max(found).alias("high"),
+            F.max(found.isNull()).alias("missing"),
+            F.sum("_rows").alias("versions"),
+        )
+        .filter("distinct_values > 1 or distinct_values = 1 and missing")
+    )

@@ -33,12 +33,20 @@ from tidemark.functions.dates import (
 )
 from tidemark.functions.places import REGION_OVERRIDES, city, region, region_with_overrides
 from tidemark.operators.frequency import crosstab_cells, top_values, value_counts
-from tidemark.operators.keys import COPIES, distinct_rows_with_copies, first_row_per_key, repeated_keys
+from tidemark.operators.keys import (
+    COPIES,
+    distinct_rows_with_copies,
+    drop_exact_duplicates,
+    first_row_per_key,
+    repeated_keys,
+)
 from tidemark.operators.layout import repeat_rows
 from tidemark.operators.profile import describe, null_counts_by_column, schema_report, summary_with_texts
 from tidemark.operators.sampling import table_sample_sql
+from tidemark.operators.similar_texts import similar_values
+from tidemark.operators.validity import periods
 from tidemark.session import run_dir, view_name
-from tidemark.sources.catalog import register_view, save_table
+from tidemark.sources.catalog import register_view, save_split_table, save_table
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import AWARD_WINNERS
 from tidemark.sources.tables import award_winners, table_path
@@ -280,6 +288,33 @@ def modern_table(
     return save_table(df.filter(F.col("year_of_award") > after_year), name, location, mode=mode)
 
 
+def validated_load(
+    spark: SparkSession,
+    folder: str,
+    name: str = "award_sound",
+    quarantine: str = "award_quarantine",
+    location: str | None = None,
+    oldest: int = 100,
+    century: int = CENTURY,
+) -> DataFrame:
+    """Load each distinct row into table ``name``, or into ``quarantine`` with a ``reason``.
+
+    A row is set aside when its age at award cannot be told or is not between 0 and
+    ``oldest``.  Returns both tables together.  Earlier tables of these names are
+    replaced; their files stay.
+    """
+    age = F.col("Age")
+    judged = with_birth_year(drop_exact_duplicates(award_winners(spark, folder)), century).withColumn(
+        "reason",
+        F.when(F.col("BYR").isNull(), "no birth year")
+        .when(F.col("year_of_award").isNull(), "no award year")
+        .when(age < 0, "born after award")
+        .when(age > oldest, f"age over {oldest}"),
+    )
+    tables = save_split_table(judged, F.col("reason").isNull(), name, quarantine, location or run_dir(spark, "award_validated_load"))
+    return tables[0].unionByName(tables[1])
+
+
 # ---------------------------------------------------------------- audits
 
 def quality_report(
@@ -595,6 +630,21 @@ def trend_by_decade(spark: SparkSession, folder: str, century: int = CENTURY) ->
     return groups.select("decade", "race", "winners", (F.col("winners") / in_decade).alias("share"), "mean_age")
 
 
+def answer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The judged answers of each award unit with the period in which they held.
+
+    Rows without a judgment time are left out.  Use ``valid_from <= t`` and
+    ``valid_to > t`` or null for the answers that held at a time ``t``.
+    """
+    return periods(award_winners(spark, folder), "unit_id", "last_judgment_at", GOLD_FIELDS, "trusted_judgments")
+
+
+def similar_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of winners' names that differ only in case, white space or one slip."""
+    pairs = similar_values(award_winners(spark, folder), "person")
+    return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "slips", "rows_a", "rows_b")
+
+
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count of every number and text column, with moments or first and last text."""
     return summary_with_texts(award_winners(spark, folder))
@@ -892,3 +942,37 @@ FROM (SELECT *, len(list_filter(string_split(CAST({f}_gold AS VARCHAR), chr(10))
       FROM award_winners WHERE {f}_gold IS NOT NULL)"""
     for f in GOLD_FIELDS
 )
+
+VALIDATED_LOAD_SQL = _DUCK_PARSED + """
+SELECT DISTINCT {columns}, BYR, Age,
+       CASE WHEN BYR IS NULL THEN 'no birth year' WHEN year_of_award IS NULL THEN 'no award year'
+            WHEN Age < 0 THEN 'born after award' WHEN Age > 100 THEN 'age over 100' END AS reason
+FROM byr
+""".format(columns=", ".join(AWARD_WINNERS.names))
+
+ANSWER_HISTORY_SQL = """
+WITH placed AS (
+  SELECT *, row_number() OVER (PARTITION BY unit_id, last_judgment_at
+                               ORDER BY trusted_judgments DESC NULLS LAST, {in_order}) AS place
+  FROM award_winners WHERE last_judgment_at IS NOT NULL),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR {changed} AS new_period FROM placed WHERE place = 1
+  WINDOW w AS (PARTITION BY unit_id ORDER BY last_judgment_at))
+SELECT unit_id, CAST(row_number() OVER w AS INTEGER) AS version, last_judgment_at AS valid_from,
+       lead(last_judgment_at) OVER w AS valid_to, {columns}
+FROM compared WHERE new_period WINDOW w AS (PARTITION BY unit_id ORDER BY last_judgment_at)
+""".format(
+    columns=", ".join(GOLD_FIELDS),
+    in_order=", ".join(f"{c} NULLS LAST" for c in GOLD_FIELDS),
+    changed=" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in GOLD_FIELDS),
+)
+
+SIMILAR_PERSONS_SQL = r"""
+WITH names AS (
+  SELECT person, count(*) AS n, trim(regexp_replace(lower(person), '[ \t\r\n]+', ' ', 'g')) AS form
+  FROM award_winners WHERE person IS NOT NULL GROUP BY person),
+pairs AS (
+  SELECT a.person AS person_a, b.person AS person_b, damerau_levenshtein(a.form, b.form) AS slips, a.n AS rows_a, b.n AS rows_b
+  FROM names a JOIN names b ON a.person < b.person AND abs(length(a.form) - length(b.form)) <= 1)
+SELECT person_a, person_b, CAST(slips AS INTEGER) AS slips, rows_a, rows_b FROM pairs WHERE slips <= 1
+"""

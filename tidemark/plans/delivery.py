@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import col_of
-from tidemark.functions.casts import as_iso_date
+from tidemark.functions.casts import as_double, as_iso_date
 from tidemark.functions.dates import four_digit_date
 from tidemark.sources.files import read_csv
 from tidemark.sources.schemas import SCHEMAS
@@ -26,7 +26,7 @@ def _fits(text: Column) -> dict[str, Column]:
     return {
         "int": whole & text.try_cast("int").isNotNull(),
         "bigint": whole & text.try_cast("bigint").isNotNull(),
-        "double": text.rlike(NUMBER),
+        "double": text.rlike(NUMBER) & as_double(text).isNotNull(),
         "boolean": F.lower(text).isin("true", "false"),
         "date": text.rlike(rf"\A{DAY}\z") & as_iso_date(text).isNotNull(),
         "timestamp_ntz": text.rlike(rf"\A{DAY}{TIME}\z") & text.try_cast("timestamp_ntz").isNotNull(),

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import col_of, quoted
 from tidemark.functions.casts import as_text
-from tidemark.operators.frequency import crosstab
-from tidemark.operators.keys import drop_exact_duplicates, key_audit as audit_key
+from tidemark.operators.frequency import crosstab, rates_with_subtotals
+from tidemark.operators.keys import conflicting_values, drop_exact_duplicates, key_audit as audit_key
 from tidemark.operators.layout import cluster_by_key, partition_profile as profile_partitions
 from tidemark.operators.profile import (
     aggregate_by_spec,
@@ -36,8 +36,10 @@ from tidemark.operators.profile import (
     moment_panel as panel,
     null_fractions as fractions,
 )
+from tidemark.operators.ranges import usual_ranges
 from tidemark.operators.sampling import bernoulli_sample, keyed_sample
 from tidemark.operators.scoring import fit_outcome_model, keyed_test_rows, score_rows
+from tidemark.operators.segments import with_segment
 from tidemark.session import run_dir, stored, view_name
 from tidemark.sources.catalog import register_view
 from tidemark.sources.files import read_csv, write_csv
@@ -305,6 +307,53 @@ def state_context(spark: SparkSession, folder: str) -> DataFrame:
                                                    "state_fraud_rate", "state_mean_balance")
 
 
+def rate_subtotals(
+    spark: SparkSession, folder: str, by: Sequence[str] = ("state", "gender", "cardholder")
+) -> DataFrame:
+    """Fraud rate by state, gender and cardholder, with every subtotal and the grand total."""
+    rates = rates_with_subtotals(card_accounts(spark, folder), by, "fraudRisk")
+    return rates.select(
+        "grouped_by", *map(col_of, by), F.col("rows").alias("accounts"), F.col("hits").alias("frauds"), F.col("rate").alias("fraud_rate")
+    )
+
+
+def account_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns in which accounts with the same custID contradict each other.
+
+    Nothing tells which record is newer, so none is preferred.
+    """
+    return conflicting_values(card_accounts(spark, folder), KEY)
+
+
+ACCOUNT_MEASURES = ("balance", "numTrans", "numIntlTrans", "creditLine")
+
+
+def state_outliers(
+    spark: SparkSession, folder: str, measures: Sequence[str] = ACCOUNT_MEASURES
+) -> DataFrame:
+    """Usual range of each measure per state, and the fraud rates outside and inside it."""
+    ranges = usual_ranges(card_accounts(spark, folder), "state", measures, "fraudRisk")
+    return ranges.withColumnsRenamed({"outlier_rate": "outlier_fraud_rate", "usual_rate": "usual_fraud_rate"})
+
+
+def account_segments(
+    spark: SparkSession, folder: str, segments: int = 5, summary: str | None = None
+) -> DataFrame:
+    """Each distinct account row with its segment of similar balance, use and credit line.
+
+    Segment 1 has the most rows.  Rows, mean measures and fraud rate of every segment
+    are written to the folder ``summary``, by default a fresh one of the job's own.
+    """
+    accounts = stored(deduplicated(spark, folder), "fraud_distinct_accounts")  # read many times
+    divided = with_segment(accounts, ACCOUNT_MEASURES, segments)
+    divided.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        *[F.avg(m).alias(f"mean_{m}") for m in ACCOUNT_MEASURES],
+        F.avg("fraudRisk").alias("fraud_rate"),
+    ).write.parquet(summary or run_dir(spark, "fraud_account_segments"))
+    return divided
+
+
 DECILE_MEASURES = ("balance", "numTrans", "numIntlTrans", "creditLine")
 
 
@@ -544,3 +593,33 @@ SELECT measure, CAST(decile AS INTEGER) AS decile, min(v) AS low, max(v) AS high
        avg(fraudRisk) / nullif((SELECT avg(fraudRisk) FROM d), 0) AS lift
 FROM placed GROUP BY measure, decile
 """.format(values=" UNION ALL ".join(f"SELECT '{m}' AS measure, {m} AS v, fraudRisk FROM d" for m in DECILE_MEASURES))
+
+RATE_SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(gender) = 0 THEN 'gender' END,
+                 CASE WHEN grouping(cardholder) = 0 THEN 'cardholder' END) AS grouped_by,
+       state, gender, cardholder, count(*) AS accounts,
+       count(*) FILTER (WHERE fraudRisk = 1) AS frauds, avg(fraudRisk) AS fraud_rate
+FROM card_accounts GROUP BY CUBE (state, gender, cardholder)
+"""
+
+ACCOUNT_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM card_accounts), long AS ({values})
+SELECT custID, column_name, count(DISTINCT v) AS distinct_values, min(v) AS low, max(v) AS high,
+       bool_or(v IS NULL) AS missing, count(*) AS versions
+FROM long GROUP BY custID, column_name
+HAVING count(DISTINCT v) > 1 OR count(DISTINCT v) = 1 AND bool_or(v IS NULL)
+""".format(values=" UNION ALL ".join(f"SELECT custID, '{c}' AS column_name, {c} AS v FROM d" for c in _COLUMNS if c != KEY))
+
+STATE_OUTLIERS_SQL = """
+WITH long AS ({values}),
+quartiles AS (
+  SELECT state, measure, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM long GROUP BY state, measure),
+limits AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low_limit, q3 + 1.5 * (q3 - q1) AS high_limit FROM quartiles)
+SELECT state, measure, n, q1, median, q3, low_limit, high_limit,
+       count(*) FILTER (WHERE v < low_limit OR v > high_limit) AS outliers,
+       avg(fraudRisk) FILTER (WHERE v < low_limit OR v > high_limit) AS outlier_fraud_rate,
+       avg(fraudRisk) FILTER (WHERE v BETWEEN low_limit AND high_limit) AS usual_fraud_rate
+FROM long JOIN limits USING (state, measure) GROUP BY ALL
+""".format(values=" UNION ALL ".join(f"SELECT state, '{m}' AS measure, {m} AS v, fraudRisk FROM card_accounts" for m in ACCOUNT_MEASURES))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
 from tidemark.functions.numeric import bands, is_finite, safe_ratio, threshold_flag
+from tidemark.operators.nearby import sums_nearby
 from tidemark.operators.profile import (
     correlations as correlate,
     describe as describe_columns,
@@ -232,6 +233,24 @@ def correlations(spark: SparkSession, folder: str) -> DataFrame:
     return correlate(housing_blocks(spark, folder))
 
 
+def nearby_values(spark: SparkSession, folder: str, km: float = 5.0) -> DataFrame:
+    """Every block with the mean house value of the other blocks within ``km`` kilometres.
+
+    A value is known when it is finite and above 0; only known values count, and a
+    block is never its own neighbour, but its exact repeats are.
+    """
+    df = housing_blocks(spark, folder)
+    value = F.col("median_house_value")
+    known = F.when(is_finite(value) & (value > 0), value)
+    around = sums_nearby(df, "longitude", "latitude", known, km)
+    own = known.isNotNull().cast("int")
+    others = F.when(F.col("nearby_n") > own, F.col("nearby_n") - own).otherwise(0)
+    mean = F.when(others > 0, (F.col("nearby_sum") - F.coalesce(known, F.lit(0.0))) / others)
+    return df.join(around, ["longitude", "latitude"], "left").select(
+        *df.columns, others.alias("neighbours"), mean.alias("nearby_value"), (known / mean).alias("value_ratio")
+    )
+
+
 def value_estimates(spark: SparkSession, folder: str, training_rows: int = 1_000_000) -> DataFrame:
     """Estimated house value of every block whose population is a multiple of 5.
 
@@ -366,3 +385,20 @@ CORRELATIONS_SQL = "\nUNION ALL\n".join(
 FROM housing_blocks WHERE isfinite({a}) AND isfinite({b})"""
     for a, b in combinations(_COLUMNS, 2)
 )
+
+NEARBY_VALUES_SQL = """
+WITH blocks AS (
+  SELECT *, row_number() OVER () AS id,
+         CASE WHEN isfinite(median_house_value) AND median_house_value > 0 THEN median_house_value END AS known
+  FROM housing_blocks),
+places AS (
+  SELECT id, radians(longitude) AS x, radians(latitude) AS y, known FROM blocks
+  WHERE isfinite(longitude) AND isfinite(latitude)),
+around AS (
+  SELECT a.id, count(*) AS n, avg(b.known) AS mean
+  FROM places a JOIN places b ON b.y BETWEEN a.y - 0.0008 AND a.y + 0.0008 AND a.id <> b.id AND b.known IS NOT NULL
+  WHERE 2 * 6371 * asin(least(1, sqrt(sin((a.y - b.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((a.x - b.x) / 2) ** 2))) <= 5
+  GROUP BY a.id)
+SELECT {columns}, coalesce(n, 0) AS neighbours, mean AS nearby_value, known / mean AS value_ratio
+FROM blocks LEFT JOIN around USING (id)
+""".format(columns=", ".join(_COLUMNS))
