@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import col_of
+from tidemark.functions.numeric import is_finite
 
 SUMMARY_STATS = ("count", "mean", "stddev", "min", "max")
 
@@ -154,26 +155,71 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     A row counts for a pair when both values are finite numbers.  The correlation
     is null for fewer than two rows or where a column is constant over them.
+
+    Rows with all values share their sums among the pairs; only the others are
+    summed pair by pair.  Sums are taken of differences from the columns' means.
     """
     cols = _columns(df, columns)
-    finite = {c: col_of(c).cast("double") for c in cols}
-    finite = {c: F.when(F.abs(x) < float("inf"), x) for c, x in finite.items()}
-    aggs, rows = [], []
-    for i, (a, b) in enumerate(combinations(cols, 2)):
-        x, y = F.when(finite[b].isNotNull(), finite[a]), F.when(finite[a].isNotNull(), finite[b])
-        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        # the built-in correlation fails on a constant column in ANSI mode
-        ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        aggs += [F.count(x).alias(f"n_{i}"), F.when(varied, ratio).alias(f"corr_{i}")]
-        rows.append(
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col(f"n_{i}").alias("n"),
-                F.when(F.col(f"corr_{i}").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), f"corr_{i}"))).alias("correlation"),
-            )
+    finite = [F.when(is_finite(x), x) for x in (col_of(c).cast("double") for c in cols)]
+    means = df.agg(*[F.avg(x) for x in finite]).first()
+    values = df.select(*[(x - F.lit(m or 0.0)).alias(f"v{i}") for i, (x, m) in enumerate(zip(finite, means, strict=True))])
+    own = [F.col(f"v{i}") for i in range(len(cols))]
+    whole = reduce(lambda a, b: a & b, [x.isNotNull() for x in own])
+    pairs = list(combinations(range(len(cols)), 2))
+
+    def of_column(i: int, side: str) -> list[Column]:
+        return [F.col(f"{name}{i}").alias(f"{name}_{side}") for name in ("sum", "squares", "low", "high")]
+
+    shared = values.filter(whole).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[agg.alias(f"{name}{i}") for i, x in enumerate(own) for name, agg in _spread(x).items()],
+        *[F.sum(own[i] * own[j]).alias(f"products{k}") for k, (i, j) in enumerate(pairs)],
+    )
+    from_whole = shared.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(k).alias("pair"), "n", F.col(f"products{k}").alias("products"), *of_column(i, "a"), *of_column(j, "b"))
+            for k, (i, j) in enumerate(pairs)
+        ]))
+    )
+    x, y = F.col("x"), F.col("y")
+    from_parts = (
+        values.filter(~whole)
+        .select(F.inline(F.array(*[F.struct(F.lit(k).alias("pair"), own[i].alias("x"), own[j].alias("y")) for k, (i, j) in enumerate(pairs)])))
+        .filter(x.isNotNull() & y.isNotNull())
+        .groupBy("pair")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(x * y).alias("products"),
+            *[agg.alias(f"{name}_a") for name, agg in _spread(x).items()],
+            *[agg.alias(f"{name}_b") for name, agg in _spread(y).items()],
         )
-    return _rows_of(df.agg(*aggs), rows)
+    )
+    n = F.col("n")
+
+    def about_mean(products: str, a: str, b: str) -> Column:
+        return F.col(products) - F.try_divide(F.col(a) * F.col(b), n)
+
+    deviations = F.sqrt(about_mean("squares_a", "sum_a", "sum_a")) * F.sqrt(about_mean("squares_b", "sum_b", "sum_b"))
+    correlation = F.try_divide(about_mean("products", "sum_a", "sum_b"), deviations)
+    varied = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    names = F.array(*[F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b")) for i, j in pairs])
+    extremes = {f"{name}_{side}": f for side in "ab" for name, f in (("low", F.min), ("high", F.max))}
+    return (
+        from_whole.unionByName(from_parts)
+        .groupBy("pair")
+        .agg(*[extremes.get(c, F.sum)(c).alias(c) for c in from_whole.columns[1:]])
+        .select(
+            names[F.col("pair")]["column_a"].alias("column_a"),
+            names[F.col("pair")]["column_b"].alias("column_b"),
+            "n",
+            F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+        )
+    )
+
+
+def _spread(x: Column) -> dict[str, Column]:
+    """Sum, sum of squares and extremes of a column."""
+    return {"sum": F.sum(x), "squares": F.sum(x * x), "low": F.min(x), "high": F.max(x)}
 
 
 def summary_table(

@@ -122,11 +122,22 @@ def _attributes(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def fit_value_model(
-    train: DataFrame, label: str, attributes: Sequence[str], *, trees: int = 40, depth: int = 12, seed: int = 7
+    train: DataFrame, label: str, attributes: Sequence[str], *, trees: int = 20, depth: int = 10, seed: int = 7
 ) -> RandomForestRegressionModel:
-    """Fit a random forest that estimates ``label`` from number columns."""
+    """Fit a random forest that estimates ``label`` from number columns.
+
+    Every tree learns from half of the rows.  The memory for a pass lets the nodes
+    of a whole level of the trees share it.
+    """
     forest = RandomForestRegressor(
-        featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=3, seed=seed
+        featuresCol="_features",
+        labelCol=label,
+        numTrees=trees,
+        maxDepth=depth,
+        subsamplingRate=0.5,
+        minInstancesPerNode=3,
+        maxMemoryInMB=512,
+        seed=seed,
     )
     return forest.fit(_attributes(train, attributes))
 
