@@ -34,6 +34,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession, job: str) -> str:
+    """A fresh, empty shared folder, which is removed when the Spark application ends."""
+    folder = run_dir(spark, job)
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return the table read back.
 
