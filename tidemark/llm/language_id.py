@@ -4,8 +4,8 @@ Each language has a variable-order context tree over bytes.  A byte is coded by
 the longest context seen with it; each shorter context costs an escape, whose
 probability follows from how many different bytes the longer context had.  The
 frozen trees give the exact code length of a text under every language, and the
-shortest code names the language, unless even that is far longer than the
-language's own texts need.
+shortest code names the language.  A text whose shortest code is far longer than the
+language's own texts need is marked as foreign.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.workers import held, in_small_batches
+from tidemark.llm.workers import free_name, held, in_small_batches
 from tidemark.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -155,20 +155,21 @@ class Trees:
 
 
 def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -> DataFrame:
-    """Add to ``docs`` (doc_id, text, lang) a struct ``column``: lang_pred, score.
+    """Add to ``docs`` (doc_id, text, lang) a struct ``column``: lang_pred, score, foreign.
 
     ``lang`` is read only from the training rows: at most about
     ``rows_per_language`` of each language, none of them held out.  ``score`` is
-    the probability of the language given the code lengths.  A null text, one
-    without a letter, one in none of the learned languages, and every text when
-    there is nothing to learn from get ``und`` and 0.
+    the probability of the language given the code lengths, and ``foreign`` marks a
+    text that is in none of the learned languages.  A null text, one without a
+    letter, and every text when there is nothing to learn from get ``und``, 0 and
+    ``foreign``.  Repeated rows are judged each; other columns stay as they are.
     """
     model = context_counts(training_rows(in_small_batches(docs), rows_per_language)).to_parquet()
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, foreign boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         known = held(Trees, model)
-        labels, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        labels, scores, foreign = [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
         block: list[int] = []
         chars = 0
         values = texts.tolist()
@@ -177,8 +178,8 @@ def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -
             bits = known.score([values[k] for k in block])
             odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
             for k, own, sure in zip(block, bits, 1 / odds.sum(axis=1), strict=True):
-                if not known.foreign(values[k], own):
-                    labels[k], scores[k] = known.langs[own.argmin()], float(sure)
+                labels[k], scores[k] = known.langs[own.argmin()], float(sure)
+                foreign[k] = known.foreign(values[k], own)
 
         for k, text in enumerate(values):
             if text is None or not known.langs or not any(map(str.isalpha, text)):
@@ -190,7 +191,7 @@ def with_language(docs: DataFrame, column: str, rows_per_language: int = 2000) -
                 block, chars = [], 0
         if block:
             close()
-        return pd.DataFrame({"lang_pred": labels, "score": scores})
+        return pd.DataFrame({"lang_pred": labels, "score": scores, "foreign": foreign})
 
     return docs.withColumn(column, predict("text"))
 
@@ -205,11 +206,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_in_known_languages(
     spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.5
 ) -> DataFrame:
-    """The documents whose language is recognised; a missing ``lang`` is filled in."""
-    named = with_language(docs, "_language")
-    recognised = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score)
+    """The documents whose language is recognised; a missing ``lang`` is filled in.
+
+    Documents in no learned language go, and so do those without a letter.
+    """
+    column = free_name(docs, "language")
+    named = with_language(docs, column)
+    recognised = ~F.col(f"{column}.foreign") & (F.col(f"{column}.score") >= least_score)
     return (
         named.filter(recognised)
-        .withColumn("lang", F.coalesce("lang", "_language.lang_pred"))
-        .drop("_language")
+        .withColumn("lang", F.coalesce("lang", f"{column}.lang_pred"))
+        .drop(column)
     )

@@ -31,11 +31,13 @@ TEMPLATES = {
 
 SHINGLE = 5
 WINDOW = 4
-#: One random 64-bit number for each band; it orders the shingles of a window.
-BANDS = [
+#: One random number for each band; it orders the shingles of a window.
+ORDERS = [
     0x1B873593CC9E2D51, 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85,
     0x6C8E9CF570932BD5, 0x4CF5AD432745937F, 0x14057B7EF767814F, 0x7FB5D329728EA185,
 ]
+#: Their top three bits take all eight values: no hash comes late in most of the orders.
+BANDS = [(k << 61 | order % (1 << 61)) - (k >> 2 << 64) for k, order in enumerate(ORDERS)]
 
 
 def shingles(text: Column) -> Column:

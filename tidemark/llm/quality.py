@@ -9,15 +9,15 @@ word windows and of words add plain rules.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.workers import in_small_batches
+from tidemark.llm.workers import free_name, in_small_batches
 from tidemark.sources.tables import read_table
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -35,8 +35,8 @@ CLASS_OF[list(SYMBOLS)] = 5
 CLASS_OF[0x80:0xC0] = -1
 CLASS_OF[0xC0:] = 7
 
-#: A word below this share of a batch's words is not counted as common there.
-LEAST_SHARE = 0.002
+#: So many different words of a task are counted before their counts are passed on.
+HELD_WORDS = 200_000
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -90,40 +90,46 @@ def references(docs: DataFrame, common_words: int = 50) -> dict[str, tuple[np.nd
     """For each language: counts of its character classes, and its most common
     words with their counts; the empty word stands for all others.
 
-    Every document with a language counts.  A word's count may miss batches in
-    which it makes up less than ``LEAST_SHARE`` of the words.
+    Every word of every document with a language counts.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for lang, texts in frame.groupby("lang").text:
-                words: Counter[bytes] = Counter()
-                classes = np.zeros(CLASSES, np.int64)
-                for text in texts:
-                    raw = text.encode()
-                    words.update(raw.split())
-                    classes += class_counts(raw)
-                total = words.total()
-                rows += [(lang, k, b"", n) for k, n in enumerate(classes.tolist())]
-                rows.append((lang, -1, b"", total))
-                rows += [(lang, -1, w, n) for w, n in words.items() if n >= LEAST_SHARE * total]
-            yield pd.DataFrame(rows, columns=["lang", "class", "word", "n"])
+        words: dict[str, Counter[bytes]] = defaultdict(Counter)
+        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES, np.int64))
+
+        def counted() -> pd.DataFrame:
+            rows = [(lang, k, b"", n) for lang, own in classes.items() for k, n in enumerate(own.tolist())]
+            rows += [(lang, -1, b"", own.total()) for lang, own in words.items()]
+            rows += [(lang, -1, word, n) for lang, own in words.items() for word, n in own.items()]
+            return pd.DataFrame(rows, columns=["lang", "class", "word", "n"])
 
+        for frame in frames:
+            for lang, text in zip(frame.lang, frame.text, strict=True):
+                raw = text.encode()
+                words[lang].update(raw.split())
+                classes[lang] += class_counts(raw)
+            if sum(map(len, words.values())) > HELD_WORDS:
+                yield counted()
+                words.clear()
+                classes.clear()
+        yield counted()
+
+    most_first = Window.partitionBy("lang", "class").orderBy(F.desc("n"), "word")
     counted = (
         docs.select("lang", "text")
         .dropna()
         .mapInPandas(count, "lang string, class int, word binary, n long")
         .groupBy("lang", "class", "word")
         .agg(F.sum("n").alias("n"))
+        .withColumn("place", F.row_number().over(most_first))
+        .filter(F.col("place") <= common_words + 1)  # the total of all words is among them
     )
     found: dict[str, tuple[np.ndarray, dict[bytes, int]]] = {}
-    # a few hundred rows for each language: at most 1 / LEAST_SHARE words of a batch pass
-    for lang, kind, word, n in counted.orderBy(F.desc("n"), "word").collect():
+    for lang, kind, word, n, _ in counted.orderBy("place").collect():  # a few dozen rows for each language
         classes, words = found.setdefault(lang, (np.zeros(CLASSES), {}))
         if kind >= 0:
             classes[kind] = n
-        elif len(words) <= common_words:
+        else:
             words[bytes(word)] = n
     for _, words in found.values():
         words[b""] = words.get(b"", 0) - sum(n for w, n in words.items() if w)
@@ -146,7 +152,8 @@ def with_quality(
     (from ``least_chars`` characters) or common words (from ``least_words`` words)
     are farther from their language than the limits.  A text without a known
     language is compared with the nearest one.  Null and empty texts have no words
-    and are rejected; distances that do not apply are null.
+    and are rejected; distances that do not apply are null.  Repeated rows are judged
+    each and count each in the references; other columns stay as they are.
     """
     known = references(in_small_batches(docs))
     langs = sorted(known)
@@ -200,4 +207,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules, as they are."""
-    return with_quality(docs, "_quality").filter("_quality.kept").drop("_quality")
+    column = free_name(docs, "quality")
+    return with_quality(docs, column).filter(F.col(f"{column}.kept")).drop(column)

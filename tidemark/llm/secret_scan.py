@@ -1,10 +1,9 @@
 """Find secrets in texts by patterns and by what literals are assigned to.
 
-Besides fixed patterns, the text is lexed as source or configuration code:
-``name = literal``, ``name: literal`` and their variants give name-literal pairs,
-an assigned name that stands on a right-hand side is replaced by its literal, and
-a literal counts as a secret when its target's name is sensitive and the literal
-looks like a credential.
+Besides fixed patterns, the text is lexed as source or configuration code, which
+gives pairs of names and the literals assigned to them.  An assigned name that stands
+on a right-hand side is replaced by its literal.  A literal counts as a secret when
+its target's name is sensitive and the literal looks like a credential.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.workers import in_small_batches
+from tidemark.llm.workers import free_name, in_small_batches
 from tidemark.sources.tables import read_table
 
 ASSIGN = re.compile(
@@ -28,23 +27,34 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-OPERATOR = re.compile(r"[:=]")
-NAME = r"[A-Za-z_][A-Za-z0-9_.\-]{0,127}"
-#: A type with its generic arguments, as in ``Optional[str]``, ``&'static str`` or ``string | null``.
-TYPE = r"""(?:[&*?]*(?:'\w+\x20+)?(?:(?:mut|readonly)\x20+)?(?:\[\])?[A-Za-z_][\w.]*(?:::\w+)*(?:[\[<][^=\n]{0,80}[\]>])?(?:\[\])*[?!]?)"""
-TYPES = rf"{TYPE}(?:\x20*\|\x20*{TYPE}){{0,4}}"
-BUILT_IN = r"(?:str|string|String|text|char|bytes?|rune|any|object|bool|int|integer|long|float|double|number)"
-BUILT_IN_TYPE = re.compile(rf"{BUILT_IN}(?:\[\])*\Z")
-#: The name before an operator, with its subscripts if it has any: ``config["client_secret"]``.
-NAME_BEFORE = re.compile(rf"""((?:{NAME})?(?:\[[^\[\]\n]{{1,128}}\])+|{NAME}(?:\[\])?)["']?[\x20\t]*:?\Z""")
-#: The name before a type: ``api_token: str``, ``var dbPassword string``.
-TYPED_BEFORE = re.compile(
-    rf"""(?:({NAME})["']?[?!]?[\x20\t]*:[\x20\t]*{TYPES}|\bvar[\x20\t]+({NAME})[\x20\t]+{TYPE}|({NAME})[\x20\t]+[*\[\]]*{BUILT_IN})[\x20\t]*\Z"""
+#: The lexer's tokens.  A quote opens a string only where a value can begin, not in ``don't``.
+TOKEN = re.compile(
+    r"""
+    (?<![\w"])(?P<long>"{3}(?:[^"\\]|\\.|"(?!""))*+"{3}|'{3}(?:[^'\\]|\\.|'(?!''))*+'{3})
+    | "(?P<double>(?:[^"\\\n]|\\.)*+)"
+    | (?<![\w&)\]])'(?P<single>(?:[^'\\\n]|\\.)*+)'
+    | `(?P<back>[^`\n]*+)`
+    | (?P<name>[A-Za-z_$][\w$]*+(?:(?:\.|-|->|::)[A-Za-z_$][\w$]*+)*+)
+    | (?P<block>:[\x20\t]*+[|>][+-]?[\x20\t]*+\n(?=[\x20\t]))
+    | (?P<sign>[=!<>]=|:=|=>|[:=+,;(){}\n])
+    """,
+    re.X | re.S | re.A,
 )
-#: What follows a colon that only gives the type of an assigned name.
-TYPE_AFTER = re.compile(rf"""[\x20\t]*{TYPES}(?:[\x20\t]+=(?![=>])|=(?=[\x20\t]*["']))""")
-VALUE_AFTER = re.compile(
-    r"""[=>]?[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][A-Za-z0-9_.]*(?![^\s;,)\]}]))|([^\s"'`;,(){}\[\]<>]+))"""
+STRINGS = {"long", "double", "single", "back"}
+BLOCK_LINE = re.compile(r"[\x20\t]++([^\n]*+)(?:\n|\Z)")
+#: Calls that give their first argument, or the one after a name, to what they are called.
+SETTER = re.compile(r"(?:.*[.>:])?(?:set|with|add|put)(?=[A-Z_]|\Z)", re.S)
+#: Unquoted values: ``KEY=value``, and a line that is only ``key: value`` or ``key = value``.
+ENVIRONMENT = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)=([^\s"'`,;(){}\[\]<>&|]++)(?![(\[{])""", re.A)
+CONFIGURATION = re.compile(
+    r"""^[\x20\t]*+(?:-\x20++)?["']?([A-Za-z_][\w.-]*+)["']?[\x20\t]*+[:=][\x20\t]*+([^\s"'`,;(){}\[\]<>]++)[\x20\t\r]*+$""", re.M | re.A
+)
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)[^<>]*+>([^<>]++)</")
+HEADER = re.compile(r"""authorization["']?\s*+[:=,]\s*+["']?(?:bearer|basic|token)\x20++([\w.~+/=-]++)""", re.I | re.A)
+#: Words of declarations, which name nothing.
+DECLARING = set(
+    "any bool byte bytes char const double export final float int integer let long mut number object private public "
+    "readonly rune static str string String text val var".split()
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How strongly a part of a name points at a credential.
@@ -56,6 +66,10 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)\A(?:<.*>|\$.*|%.*%|\{.*\}|x+|\*+|changeme|example.*|your[-_ ].*|none|null|true|false|todo)\Z")
 
 
+#: No name is sensitive without one of these.
+CANDIDATE = re.compile("|".join(sorted(SENSITIVE)), re.I)
+
+
 def name_score(name: str) -> float:
     """How sensitive a target's name is; parts of a name add up."""
     parts = [part.lower() for part in NAME_PARTS.findall(name)]
@@ -63,47 +77,116 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """How much a literal looks like a credential: bits of entropy, up to 1 at 24."""
+    """How much a literal looks like a credential: bits of entropy, up to 1 at 24.
+
+    The lines of a longer literal count together, without the frame of a key.
+    """
+    if "\n" in value:
+        value = "".join(line.strip() for line in value.split("\n") if not line.lstrip().startswith("-----"))
     if len(value) < 6 or PLACEHOLDER.match(value) or any(map(str.isspace, value)) or "://" in value:
         return 0.0
     n = len(value)
     return min(1.0, -sum(c * math.log2(c / n) for c in Counter(value).values()) / 24)
 
 
-def target_names(text: str, at: int) -> list[str]:
-    """Names that the operator at ``at`` gives a value to.
+Spans = list[tuple[int, int]]
 
-    A word after a colon may be a type or, as in a log line, the name itself;
-    unless it is a built-in type, both words count.
-    """
-    start = max(0, at - 264)
-    start = max(start, text.rfind("\n", start, at) + 1)
-    name = NAME_BEFORE.search(text, start, at)
-    names = [name[1]] if name and not BUILT_IN_TYPE.match(name[1]) else []
-    if text[at] == "=":
-        typed = TYPED_BEFORE.search(text, start, at)
-        names += [typed[typed.lastindex]] if typed else []
-    return names
 
+class Lexer:
+    """Pair the literals of a text with the names that they are assigned to.
+
+    ``literals`` are the spans of those that count as secrets.  A literal may reach its
+    name through other names, in pieces joined by ``+``, as the argument of a setter or
+    as an indented block.  A name or call on the right-hand side is no literal.
+    """
 
-def assigned_literals(text: str) -> list[tuple[int, int]]:
+    def __init__(self, text: str):
+        self.text = text
+        self.known: dict[str, Spans] = {}
+        self.literals: set[tuple[int, int]] = set()
+        self.tokens = [(m.lastgroup, *m.span(m.lastgroup)) for m in TOKEN.finditer(text)]
+        self.tokens.append(("sign", len(text), len(text)))
+        self.pair_quoted()
+        for pattern in (ENVIRONMENT, CONFIGURATION):
+            for m in pattern.finditer(text):
+                if any(map(str.isdigit, m[2])):  # a bare word says nothing
+                    self.assign([m[1]], [m.span(2)])
+        for m in ELEMENT.finditer(text):
+            self.assign([m[1]], [m.span(2)])
+        for m in HEADER.finditer(text):
+            self.assign(["bearer token"], [m.span(1)])
+
+    def assign(self, names: list[str], value: Spans, typed: int | None = None) -> None:
+        """Give ``value`` to ``names``, of which those after the first ``typed`` may be types."""
+        self.known.update(dict.fromkeys(names[:typed], value))
+        if max(map(name_score, names)) * literal_score("".join(self.text[a:b] for a, b in value)) >= 0.6:
+            self.literals.update(value)
+
+    def value_at(self, at: int) -> tuple[Spans, int]:
+        """The literals that make up the value from token ``at`` on, and the token after it."""
+        found: Spans = []
+        opened = joined = False
+        while True:
+            kind, start, end = self.tokens[at]
+            sign = self.text[start:end] if kind == "sign" else ""
+            if kind in STRINGS and (joined or opened or not found):
+                cut = 3 if kind == "long" else 0
+                found.append((start + cut, end - cut))
+            elif kind == "name" and self.tokens[at + 1][0] in STRINGS and self.tokens[at + 1][1] - end <= 1:
+                pass  # the mark of a raw or formatted string
+            elif kind == "name" and (joined or not found) and self.text[end : end + 1] != "(":
+                found += self.known.get(self.text[start:end], [])
+            elif sign == "(" and not found and not opened:
+                opened = True
+            elif sign != "+" and not (sign == "\n" and (opened or joined)):
+                return found, at
+            joined = sign == "+" or joined and sign == "\n"
+            at += 1
+
+    def block_at(self, at: int) -> Spans:
+        """The indented lines from position ``at`` on, as one span."""
+        start = None
+        while line := BLOCK_LINE.match(self.text, at):
+            start, stop, at = start if start is not None else line.start(1), line.end(1), line.end()
+        return [(start, stop)] if start is not None else []
+
+    def pair_quoted(self) -> None:
+        names: list[str] = []
+        typed = None  # how many names came before the colon that opens a type
+        at = 0
+        while at < len(self.tokens) - 1:
+            kind, start, end = self.tokens[at]
+            at += 1
+            word = self.text[start:end]
+            value: Spans = []
+            if kind == "name" and word in DECLARING:
+                continue
+            if kind == "name" or kind in STRINGS:
+                names.append(word)
+            elif kind == "block":
+                value, targets = self.block_at(end), names[-1:]
+            elif word in ("=", ":="):
+                (value, after), targets = self.value_at(at), names
+            elif word in (":", "=>"):
+                (value, after), targets = self.value_at(at), names[-1:]
+            elif word == "(" and names and SETTER.match(names[-1]):
+                targets = names[-1:]
+                if self.tokens[at][0] in STRINGS and self.text[slice(*self.tokens[at + 1][1:])] == ",":
+                    targets = [self.text[slice(*self.tokens[at][1:])]]
+                    at += 2
+                value, after = self.value_at(at)
+            elif word != "+":
+                names, typed = [], None
+            if value and targets:
+                self.assign(targets, value, typed)
+                names, typed, at = [], None, at if kind == "block" else after
+            elif word == ":":
+                typed = len(names)
+
+
+def assigned_literals(text: str) -> Spans:
     """Spans of literals that reach a sensitive name, directly or through another name."""
-    known: dict[str, tuple[int, int]] = {}
-    found = set()
-    for operator in OPERATOR.finditer(text):
-        value = VALUE_AFTER.match(text, operator.end())
-        if not value or operator[0] == ":" and TYPE_AFTER.match(text, operator.end()):
-            continue
-        names = target_names(text, operator.start())
-        if not names:
-            continue
-        span = value.span(value.lastindex)
-        if value.lastindex == 3:
-            span = known.get(value[3], span)
-        known.update(dict.fromkeys(names, span))
-        if max(map(name_score, names)) * literal_score(text[slice(*span)]) >= 0.6:
-            found.add(span)
-    return sorted(found)
+    return sorted(Lexer(text).literals) if CANDIDATE.search(text) else []
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
@@ -113,14 +196,16 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """
     spans = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if OPERATOR.search(text):
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        spans += [
-            (start, 3, end)
-            for start, end in assigned_literals(text)
-            if not any(a <= start and end <= b for a, _, b in spans)
-        ]
-    return sorted(spans)
+    spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans.sort()
+    literals, base, reach = [], iter([*spans, (len(text) + 1, 0, 0)]), 0
+    following = next(base)
+    for start, end in assigned_literals(text):
+        while following[0] <= start:
+            reach, following = max(reach, following[2]), next(base)
+        if end > reach:
+            literals.append((start, 3, end))
+    return sorted(spans + literals)
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
@@ -152,7 +237,8 @@ def with_secrets(docs: DataFrame, column: str) -> DataFrame:
     """Add to ``docs`` (text) a struct ``column``: counts by kind, spans in code
     points and, where there are any, the text without them.
 
-    Null and empty texts have no spans.
+    Null and empty texts have no spans; repeated rows are scanned each; other
+    columns stay as they are.
     """
     scan = F.pandas_udf(
         scanned, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, clean_text string"
@@ -167,13 +253,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and ``n_chars`` to match."""
-    text = F.col("_found.clean_text")
-    return (
-        with_secrets(docs, "_found")
-        .withColumns({
-            "text": F.coalesce(text, "text"),
-            "n_chars": F.when(text.isNotNull(), F.length(text).cast("long")).otherwise(F.col("n_chars")),
-        })
-        .drop("_found")
-    )
+    """All documents, with a mark in place of each secret and ``n_chars``, where there is one, to match."""
+    column = free_name(docs, "found")
+    text = F.col(f"{column}.clean_text")
+    changed = {"text": F.coalesce(text, "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(text.isNotNull(), F.length(text).cast("long")).otherwise(F.col("n_chars"))
+    return with_secrets(docs, column).withColumns(changed).drop(column)

@@ -22,6 +22,14 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 @lru_cache(maxsize=1)
 def held(model, *args):
     """``model(*args)``, built once in each Python worker and kept until another is asked for."""
