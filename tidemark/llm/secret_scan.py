@@ -66,8 +66,20 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)\A(?:<.*>|\$.*|%.*%|\{.*\}|x+|\*+|changeme|example.*|your[-_ ].*|none|null|true|false|todo)\Z")
 
 
-#: No name is sensitive without one of these.
-CANDIDATE = re.compile("|".join(sorted(SENSITIVE)), re.I)
+STRONG = [part for part, weight in SENSITIVE.items() if weight > 0.6]
+WEAK = "|".join(part for part, weight in SENSITIVE.items() if weight < 0.6)
+WEAK_PAIR = re.compile(rf"(?:{WEAK})[\w.$:>-]*?(?:{WEAK}|auth)|auth[\w.$:>-]*?(?:{WEAK})", re.A)
+AUTH = re.compile(r"(?i:auth)(?:(?![a-z])|(?i:orization)\W)")
+
+
+def may_name_secrets(text: str) -> bool:
+    """False where no name can be sensitive: that takes one strong part or two weak ones."""
+    lower = text.lower()
+    return (
+        any(part in lower for part in STRONG)
+        or "auth" in lower and AUTH.search(text) is not None
+        or WEAK_PAIR.search(lower) is not None
+    )
 
 
 def name_score(name: str) -> float:
@@ -186,7 +198,7 @@ class Lexer:
 
 def assigned_literals(text: str) -> Spans:
     """Spans of literals that reach a sensitive name, directly or through another name."""
-    return sorted(Lexer(text).literals) if CANDIDATE.search(text) else []
+    return sorted(Lexer(text).literals) if may_name_secrets(text) else []
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
