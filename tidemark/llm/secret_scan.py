@@ -131,11 +131,18 @@ class Lexer:
     def assign(self, names: list[str], value: Spans, typed: int | None = None) -> None:
         """Give ``value`` to ``names``, of which those after the first ``typed`` may be types."""
         self.known.update(dict.fromkeys(names[:typed], value))
-        if max(map(name_score, names)) * literal_score("".join(self.text[a:b] for a, b in value)) >= 0.6:
+        sensitive = max(map(name_score, names))
+        if sensitive < 0.6:
+            return
+        # what is added to a found secret belongs to it
+        if value[0] in self.literals or sensitive * literal_score("".join(self.text[a:b] for a, b in value)) >= 0.6:
             self.literals.update(value)
 
     def value_at(self, at: int) -> tuple[Spans, int]:
-        """The literals that make up the value from token ``at`` on, and the token after it."""
+        """The literals that make up the value from token ``at`` on, and the token after it.
+
+        Each literal counts once, so that values do not double with every ``s = s + s``.
+        """
         found: Spans = []
         opened = joined = False
         while True:
@@ -151,7 +158,7 @@ class Lexer:
             elif sign == "(" and not found and not opened:
                 opened = True
             elif sign != "+" and not (sign == "\n" and (opened or joined)):
-                return found, at
+                return list(dict.fromkeys(found)), at
             joined = sign == "+" or joined and sign == "\n"
             at += 1
 
