@@ -132,10 +132,7 @@ class Lexer:
         """Give ``value`` to ``names``, of which those after the first ``typed`` may be types."""
         self.known.update(dict.fromkeys(names[:typed], value))
         sensitive = max(map(name_score, names))
-        if sensitive < 0.6:
-            return
-        # what is added to a found secret belongs to it
-        if value[0] in self.literals or sensitive * literal_score("".join(self.text[a:b] for a, b in value)) >= 0.6:
+        if sensitive >= 0.6 and sensitive * literal_score("".join(self.text[a:b] for a, b in value)) >= 0.6:
             self.literals.update(value)
 
     def value_at(self, at: int) -> tuple[Spans, int]:
