@@ -52,6 +52,7 @@ CASES = [
     (awards.validated_load, awards.VALIDATED_LOAD_SQL),
     (awards.answer_history, awards.ANSWER_HISTORY_SQL),
     (awards.similar_persons, awards.SIMILAR_PERSONS_SQL),
+    (awards.column_dependencies, awards.COLUMN_DEPENDENCIES_SQL),
     (fraud.rate_subtotals, fraud.RATE_SUBTOTALS_SQL),
     (fraud.account_conflicts, fraud.ACCOUNT_CONFLICTS_SQL),
     (fraud.state_outliers, fraud.STATE_OUTLIERS_SQL),

@@ -32,6 +32,7 @@ from tidemark.functions.dates import (
     year_was_repaired,
 )
 from tidemark.functions.places import REGION_OVERRIDES, city, region, region_with_overrides
+from tidemark.operators import dependencies
 from tidemark.operators.frequency import crosstab_cells, top_values, value_counts
 from tidemark.operators.keys import (
     COPIES,
@@ -645,6 +646,23 @@ def similar_persons(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "slips", "rows_a", "rows_b")
 
 
+def identifying_columns(spark: SparkSession, folder: str, most: int = 3) -> DataFrame:
+    """The smallest sets of up to ``most`` columns that identify a distinct award row.
+
+    The unit id alone repeats, so a join or an update needs one of these sets instead.
+    """
+    return dependencies.identifying_columns(award_winners(spark, folder), most)
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each award column settles each other one, with the number of exceptions.
+
+    Where a column nearly settles another, such as a person's page the birthplace, the
+    exceptions are answers that contradict each other.
+    """
+    return dependencies.column_dependencies(award_winners(spark, folder))
+
+
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count of every number and text column, with moments or first and last text."""
     return summary_with_texts(award_winners(spark, folder))
@@ -967,6 +985,21 @@ FROM compared WHERE new_period WINDOW w AS (PARTITION BY unit_id ORDER BY last_j
     changed=" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in GOLD_FIELDS),
 )
 
+COLUMN_DEPENDENCIES_SQL = """
+WITH d AS MATERIALIZED (SELECT row_number() OVER () AS row, * FROM (SELECT DISTINCT * FROM award_winners)),
+cells AS ({cells}),
+met AS (
+  SELECT a.c AS determinant, b.c AS dependent, a.v, count(*) AS n, min(b.v) <> max(b.v) AS differs
+  FROM cells a JOIN cells b ON a.row = b.row AND a.c <> b.c GROUP BY a.c, b.c, a.v)
+SELECT determinant, dependent, count(*) AS repeated_values, count(*) FILTER (WHERE differs) AS exceptions,
+       1 - exceptions / repeated_values AS holds
+FROM met WHERE n > 1 GROUP BY determinant, dependent
+""".format(
+    cells=" UNION ALL ".join(
+        f"SELECT row, '{c}' AS c, CAST({c} AS VARCHAR) AS v FROM d WHERE {c} IS NOT NULL" for c in AWARD_WINNERS.names
+    )
+)
+
 SIMILAR_PERSONS_SQL = r"""
 WITH names AS (
   SELECT person, count(*) AS n, trim(regexp_replace(lower(person), '[ \t\r\n]+', ' ', 'g')) AS form

@@ -40,8 +40,9 @@ from tidemark.operators.ranges import usual_ranges
 from tidemark.operators.sampling import bernoulli_sample, keyed_sample
 from tidemark.operators.scoring import fit_outcome_model, keyed_test_rows, score_rows
 from tidemark.operators.segments import with_segment
+from tidemark.operators.sketches import distinct_sketches, distinct_with_subtotals
 from tidemark.session import run_dir, stored, view_name
-from tidemark.sources.catalog import register_view
+from tidemark.sources.catalog import register_view, save_table
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import CARD_ACCOUNTS
 from tidemark.sources.tables import card_accounts
@@ -325,6 +326,37 @@ def account_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicting_values(card_accounts(spark, folder), KEY)
 
 
+SKETCHED = ("state", "fraudRisk")
+
+
+def account_sketches(
+    spark: SparkSession,
+    folder: str,
+    name: str = "fraud_account_sketches",
+    location: str | None = None,
+    mode: str | None = None,
+) -> DataFrame:
+    """Store a sketch of the distinct accounts of each state and fraud flag as table ``name``.
+
+    With a ``location`` and ``mode="append"`` a later delivery joins those stored there;
+    earlier ones are not read again.  Without a ``location`` the files go to a fresh
+    folder and an earlier table of that name is replaced.
+    """
+    mode = mode or ("overwrite" if location is None else "errorifexists")
+    location = location or run_dir(spark, "fraud_account_sketches")
+    return save_table(distinct_sketches(card_accounts(spark, folder), SKETCHED, KEY), name, location, mode=mode)
+
+
+def distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and distinct accounts by state and fraud flag, with every subtotal, from sketches.
+
+    An account can be in several states, so its counts do not add up.  Counts up to
+    about 16,000 are exact, larger ones have a standard error of 0.8 %.
+    """
+    merged = distinct_with_subtotals(account_sketches(spark, folder), SKETCHED)
+    return merged.select("grouped_by", *SKETCHED, F.col("rows").alias("records"), F.col("distinct_values").alias("accounts"))
+
+
 ACCOUNT_MEASURES = ("balance", "numTrans", "numIntlTrans", "creditLine")
 
 
@@ -602,6 +634,13 @@ SELECT concat_ws(',', CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN
 FROM card_accounts GROUP BY CUBE (state, gender, cardholder)
 """
 
+#: Exact counts, which the job gives on small tables.
+DISTINCT_ACCOUNTS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(fraudRisk) = 0 THEN 'fraudRisk' END) AS grouped_by,
+       state, fraudRisk, count(*) AS records, count(DISTINCT custID) AS accounts
+FROM card_accounts GROUP BY CUBE (state, fraudRisk)
+"""
+
 ACCOUNT_CONFLICTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM card_accounts), long AS ({values})
 SELECT custID, column_name, count(DISTINCT v) AS distinct_values, min(v) AS low, max(v) AS high,
