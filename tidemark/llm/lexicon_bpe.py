@@ -4,7 +4,7 @@ The corpus's frequent words and their ids form a minimal acyclic transducer:
 words share prefixes and suffixes, and counts along the path number each word,
 which gives its place in the table of ids.  Its arrays are one file that Spark
 hands to every executor and that workers map into memory.  Words outside the
-lexicon are merged exactly, pair by pair.
+lexicon are merged exactly, pair by pair, many words at a time.
 """
 
 from __future__ import annotations
@@ -52,6 +52,14 @@ class Merger:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocabulary | self.special).items()}
         self.letters = byte_letters()
+        self.first, self.last = (
+            np.array([self.vocabulary[letter + end] for letter in self.letters], np.int64) for end in ("", WORD_END)
+        )
+        numbered = [(self.vocabulary[a] << 32 | self.vocabulary[b], rank, self.vocabulary[a + b]) for (a, b), rank in self.ranks.items()]
+        self.pairs, self.pair_ranks, joined = np.array(sorted(numbered), np.int64).reshape(-1, 3).T.copy()
+        self.none = int(self.pair_ranks.max(initial=-1)) + 1
+        self.joined = np.zeros(self.none, np.int64)
+        self.joined[self.pair_ranks] = joined
         self.split_words = regex.compile(WORDS).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
@@ -81,6 +89,64 @@ class Merger:
                 pairs[k - 1] = ranks.get((symbols[k - 1], symbols[k]), none)
         return symbols
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids, ``none`` for those that never merge; -1 is no id."""
+        if not len(self.pairs):
+            return np.full(left.shape, self.none)
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == wanted) & (right >= 0), self.pair_ranks[at], self.none)
+
+    def _merge_together(self, words: list[bytes]) -> list[list[int]]:
+        """Merge words of similar length: each pass joins the best pair of every word."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        raw = np.frombuffer(b"".join(words), np.uint8)
+        letters = self.first[raw]
+        letters[ends - 1] = self.last[raw[ends - 1]]
+        width = int(lengths.max())
+        symbols = np.full((len(words), width), -1)
+        symbols[np.arange(width) < lengths[:, None]] = letters
+        merged = np.full_like(symbols, -1)
+        own, ranks = np.arange(len(words)), self._ranks_of(symbols[:, :-1], symbols[:, 1:])
+        while len(own):
+            width = symbols.shape[1]
+            if width > 1:
+                best = ranks.argmin(1)
+                rank = ranks[np.arange(len(own)), best]
+                going = rank < self.none
+            else:
+                going = np.zeros(len(own), bool)
+            merged[own[~going], :width] = symbols[~going]
+            own = own[going]
+            if not len(own):
+                break
+            symbols, ranks, best, rank = symbols[going], ranks[going], best[going], rank[going]
+            rows, after = np.arange(len(own)), np.arange(width - 1) > best[:, None]
+            symbols = np.where(after, symbols[:, 1:], symbols[:, :-1])
+            symbols[rows, best] = self.joined[rank]
+            ranks = np.where(np.arange(width - 2) >= best[:, None], ranks[:, 1:], ranks[:, :-1])
+            for left, some in ((best, best < width - 2), (best - 1, best > 0)):
+                r, k = rows[some], left[some]
+                ranks[r, k] = self._ranks_of(symbols[r, k], symbols[r, k + 1])
+        counts = (merged >= 0).sum(1)
+        ids, stops = merged[merged >= 0].tolist(), np.cumsum(counts).tolist()
+        return [ids[stop - n : stop] for stop, n in zip(stops, counts.tolist(), strict=True)]
+
+    def merge_all(self, words: list[str]) -> dict[str, list[int]]:
+        """Ids of each word, as ``merge`` gives them."""
+        merged: dict[str, list[int]] = {}
+        similar: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode()
+            if len(data) > 32 or word in self.special:
+                merged[word] = self.merge(word)
+            else:
+                similar.setdefault(len(data) // 4, []).append((word, data))
+        for group in similar.values():
+            merged.update(zip([word for word, _ in group], self._merge_together([data for _, data in group]), strict=True))
+        return merged
+
     def merge(self, word: str) -> list[int]:
         """Ids of a word: the pair of lowest rank is merged first, the leftmost of equals."""
         if word in self.special:
@@ -217,6 +283,7 @@ class Encoder:
 
     def __init__(self, content: bytes, name: str, remembered: int = 450_000):
         self.merger = Merger(content)
+        self.digits = {i: str(i) for i in self.merger.tokens}
         self.lexicon = Lexicon(SparkFiles.get(name))
         self.remembered = remembered
         self.known: dict[str, tuple[str, str]] = {}
@@ -225,24 +292,23 @@ class Encoder:
         split = [self.merger.words(piece) for piece in pieces]
         words = list({word for found in split for word in found})
         numbers = self.lexicon.find([word.encode() for word in words]).tolist()
-        starts, ids, tokens = self.lexicon.starts, self.lexicon.ids, self.merger.tokens
-        coded = {
-            word: ids[starts[n] : starts[n + 1]].tolist() if n >= 0 else self.merger.merge(word)
-            for word, n in zip(words, numbers, strict=True)
-        }
+        starts, ids, token, digits = self.lexicon.starts, self.lexicon.ids, self.merger.tokens.__getitem__, self.digits.__getitem__
+        coded = self.merger.merge_all([word for word, n in zip(words, numbers, strict=True) if n < 0])
+        coded |= {word: ids[starts[n] : starts[n + 1]].tolist() for word, n in zip(words, numbers, strict=True) if n >= 0}
         for piece, found in zip(pieces, split, strict=True):
-            of = [i for word in found for i in coded[word]]
-            self.known[piece] = (" ".join(map(str, of)), " ".join(tokens[i] for i in of))
+            of = coded[found[0]] if len(found) == 1 else [i for word in found for i in coded[word]]
+            self.known[piece] = (" ".join(map(digits, of)), " ".join(map(token, of)))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """For each text its ids and its tokens, both joined by spaces."""
         if len(self.known) > self.remembered:
             self.known.clear()
         split = [text.split(" ") for text in texts]
-        self.learn(list({p for pieces in split for p in pieces if p not in self.known}))
+        self.learn(list(set().union(*split).difference(self.known)))
         for pieces in split:
-            found = [of for p in pieces if (of := self.known[p])[0]]
-            yield " ".join([of[0] for of in found]), " ".join([of[1] for of in found])
+            found = [of for of in map(self.known.__getitem__, pieces) if of[0]]
+            ids, tokens = zip(*found, strict=True) if found else ((), ())
+            yield " ".join(ids), " ".join(tokens)
 
 
 def with_tokens(docs: DataFrame, column: str, content: bytes) -> DataFrame:
