@@ -56,6 +56,8 @@ def test_segments_find_separate_groups(spark):
     df = spark.createDataFrame(rows, "x int, y int, constant int")
     got = Counter((r.segment, (r.x or 0) > 50, r.y > 50) for r in with_segment(df, ["x", "y", "constant"], 3).collect() if r.x is not None)
     assert got == {(1, False, False): 300, (2, True, False): 200, (3, False, True): 100}
+    settled = with_segment(df, ["x", "y", "constant"], 3, settling=40)  # centres from a part of the values first
+    assert settled.exceptAll(with_segment(df, ["x", "y", "constant"], 3)).isEmpty()
     assert with_segment(df.limit(0), ["x", "y"], 3).count() == 0
     assert {r.segment for r in with_segment(df.filter("x is null"), ["x", "y"], 3).collect()} == {1}
 

@@ -35,9 +35,9 @@ def scaled(df: DataFrame, measures: Sequence[str]) -> list[Column]:
 
 def nearest(values: Sequence[Column], centres: Centres) -> Column:
     """Position from 1 of the nearest centre, the first of equally near ones."""
-    far = F.array(*[sum(((v - c) * (v - c) for v, c in zip(values, centre, strict=True)), F.lit(0.0)) for centre in centres])
-    # the distances are bound once, as the single element of an array
-    return F.transform(F.array(far), lambda d: F.array_position(d, F.array_min(d)))[0].cast("int")
+    far = [sum(((v - c) * (v - c) for v, c in zip(values, centre, strict=True)), F.lit(0.0)) for centre in centres]
+    # compared with their positions, so that each distance is computed once, in compiled code
+    return F.array_min(F.array(*[F.struct(d.alias("far"), F.lit(k).alias("near")) for k, d in enumerate(far, 1)]))["near"]
 
 
 def _first_centres(points: DataFrame, names: list[str], segments: int, sample: int, starts: int) -> Centres:
@@ -61,14 +61,16 @@ def with_segment(
     *,
     sample: int = 20_000,
     starts: int = 3,
+    settling: int = 1_000_000,
     passes: int = 50,
     tolerance: float = 1e-2,
 ) -> DataFrame:
     """Add ``segment`` to ``df``: 1 for the segment with the most rows, and so on.
 
     Measures are scaled first.  The division is final when no centre moves by more
-    than ``tolerance`` deviations.  There are fewer segments where there are fewer
-    different rows.
+    than ``tolerance`` deviations.  In a larger table the centres first settle on about
+    ``settling`` combinations, which leaves few passes over all of them.  There are
+    fewer segments where there are fewer different rows.
     """
     columns = scaled(df, measures)
     names = [f"m{i}" for i in range(len(columns))]
@@ -81,15 +83,19 @@ def with_segment(
     centres = _first_centres(points, names, segments, sample, starts)
     weighted = [F.sum(F.col(n) * F.col("rows")) / F.sum("rows") for n in names]
     sizes: dict[int, int] = {}
-    for _ in range(passes):
-        near = nearest([F.col(n) for n in names], centres).alias("near")
-        means = points.groupBy(near).agg(F.sum("rows"), *weighted).collect()  # one row for each segment
-        sizes = {r[0]: r[1] for r in means}
-        moved = 0.0
-        for near, _, *mean in means:
-            moved = max(moved, *(abs(a - b) for a, b in zip(mean, centres[near - 1], strict=True)))
-            centres[near - 1] = mean
-        if moved <= tolerance:
-            break
+    tables = [points]
+    if (different := points.count()) > 2 * settling:
+        tables.insert(0, stored(points.sample(settling / different, seed=1), "segment_sample"))
+    for table in tables:
+        for _ in range(passes):
+            near = nearest([F.col(n) for n in names], centres).alias("near")
+            means = table.groupBy(near).agg(F.sum("rows"), *weighted).collect()  # one row for each segment
+            sizes = {r[0]: r[1] for r in means}
+            moved = 0.0
+            for near, _, *mean in means:
+                moved = max(moved, *(abs(a - b) for a, b in zip(mean, centres[near - 1], strict=True)))
+                centres[near - 1] = mean
+            if moved <= (tolerance if table is points else tolerance / 10):
+                break
     order = sorted(range(1, len(centres) + 1), key=lambda k: (-sizes.get(k, 0), centres[k - 1]))
     return df.withColumn("segment", nearest(columns, [centres[k - 1] for k in order]))
