@@ -37,6 +37,13 @@ def test_identifying_columns_equal_a_trial_of_all_sets(spark, monkeypatch, sampl
     assert got == want and want
 
 
+def test_identifying_columns_need_only_some_groups_compared(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "GROUPS", 1)
+    rows = [(k % 7, k % 11, k // 20, k % 2) for k in range(140)]
+    got = dependencies.identifying_columns(spark.createDataFrame(rows, "a int, b int, c int, d int")).collect()
+    assert {r.columns for r in got} == {",".join("abcd"[i] for i in own) for own in smallest_keys(rows, 3)}
+
+
 def test_a_single_key_and_tables_without_one(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (2, 5), (None, 5)], "id int, same int")
     assert [tuple(r) for r in dependencies.identifying_columns(df).collect()] == [("id", 1)]

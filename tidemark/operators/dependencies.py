@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
+from tidemark.operators.keys import drop_exact_duplicates
 from tidemark.session import stored
 
 #: Column sets looked at in one pass over the rows, and agreements reported for each.
 SETS_AT_ONCE = 32
 AGREEMENTS = 100
 
+#: Groups of rows compared on all columns for each column set.
+GROUPS = 1000
+
+#: Rows in a task that gathers every column for each of their values.
+ROWS_AT_ONCE = 20_000
+
 
 def column_dependencies(df: DataFrame) -> DataFrame:
     """How far the value of one column settles that of another, for every pair of columns.
@@ -66,6 +73,8 @@ def _agreements(rows: DataFrame, sets: list[int]) -> set[int]:
 
     A column set is a number with a bit for each column; ``rows`` has a hash for each.
     """
+    Groups of equal values are counted first, and only ``GROUPS`` of them for each set,
+    the smallest, are compared on all columns: few rows agree on most.
     columns = rows.columns
     tried = F.array(
         *[
@@ -77,6 +86,9 @@ def _agreements(rows: DataFrame, sets: list[int]) -> set[int]:
         ]
     )
     groups = (
+    repeated = rows.select(F.inline(tried)).groupBy("tried", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    smallest_first = Window.partitionBy("tried").orderBy("n", "value")
+    looked_at = repeated.withColumn("place", F.row_number().over(smallest_first)).filter(F.col("place") <= GROUPS)
         rows.select("*", F.inline(tried))
         .groupBy("tried", "value")
         .agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)])
@@ -105,7 +117,7 @@ def identifying_columns(df: DataFrame, most: int = 3, sample_rows: int = 1_000_0
     sets that are left are then tried on all rows.
     """
     spark, names = df.sparkSession, df.columns
-    rows = stored(df.dropDuplicates().select(*[F.xxhash64(col_of(c)).alias(f"h{i}") for i, c in enumerate(names)]), "row_hashes")
+    rows = stored(drop_exact_duplicates(df).select(*[F.xxhash64(col_of(c)).alias(f"h{i}") for i, c in enumerate(names)]), "row_hashes")
     total = rows.count()
     tables = [rows]
     if total > sample_rows:
