@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tidemark.functions import col_of
 from tidemark.functions.casts import as_double, as_iso_date
 from tidemark.functions.dates import four_digit_date
+from tidemark.session import in_small_splits
 from tidemark.sources.files import read_csv
 from tidemark.sources.schemas import SCHEMAS
 
@@ -43,7 +44,7 @@ def csv_types(spark: SparkSession, csv_folder: str, declared: dict[str, T.Struct
     texts = []
     for name, schema in declared.items():
         has_text = any(isinstance(f.dataType, T.StringType) for f in schema)
-        table = read_csv(spark, f"{csv_folder.rstrip('/')}/{name}", infer=False, multi_line=has_text)
+        table = in_small_splits(read_csv(spark, f"{csv_folder.rstrip('/')}/{name}", infer=False, multi_line=has_text))
         cells = [F.struct(F.lit(c).alias("column_name"), col_of(c).alias("text")) for c in table.columns]
         texts.append(table.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
     counted = (
