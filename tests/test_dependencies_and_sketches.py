@@ -73,6 +73,13 @@ def test_dependencies_equal_a_plain_count(spark):
     assert got == want and want["town", "state"][1] == 1
 
 
+def test_dependencies_are_the_same_over_more_tasks(spark, monkeypatch):
+    df = spark.range(400).selectExpr("id % 40 as a", "id % 20 as b", "id as c").coalesce(1)
+    want = {tuple(r) for r in dependencies.column_dependencies(df).collect()}
+    monkeypatch.setattr(dependencies, "ROWS_AT_ONCE", 10)
+    assert {tuple(r) for r in dependencies.column_dependencies(df).collect()} == want and want
+
+
 def test_dependencies_say_nothing_without_repeated_values(spark):
     df = spark.createDataFrame([(1, 2), (1, 2), (3, 4)], "a int, b int")
     assert dependencies.column_dependencies(df).count() == 0

@@ -37,9 +37,10 @@ def column_dependencies(df: DataFrame) -> DataFrame:
     """
     names = df.columns
     numbers = range(len(names))
-    hashed = df.dropDuplicates().select(
-        *[F.when(col_of(c).isNotNull(), F.xxhash64(col_of(c))).alias(f"h{i}") for i, c in enumerate(names)]
-    )
+    hashed = df.select(*[F.when(col_of(c).isNotNull(), F.xxhash64(col_of(c))).alias(f"h{i}") for i, c in enumerate(names)])
+    # the tasks grow in number, not in size, as each value meets all other columns there
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_AT_ONCE + 1)
+    hashed = hashed.repartition(tasks, *hashed.columns).dropDuplicates()
     values = F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"h{i}").alias("value")) for i in numbers])
     groups = (
         hashed.select("*", F.inline(values))
@@ -72,9 +73,9 @@ def _agreements(rows: DataFrame, sets: list[int]) -> set[int]:
     """Column sets on which two or more rows agree, the largest for each of ``sets``.
 
     A column set is a number with a bit for each column; ``rows`` has a hash for each.
-    """
     Groups of equal values are counted first, and only ``GROUPS`` of them for each set,
     the smallest, are compared on all columns: few rows agree on most.
+    """
     columns = rows.columns
     tried = F.array(
         *[
@@ -85,14 +86,14 @@ def _agreements(rows: DataFrame, sets: list[int]) -> set[int]:
             for k, own in enumerate(sets)
         ]
     )
-    groups = (
     repeated = rows.select(F.inline(tried)).groupBy("tried", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     smallest_first = Window.partitionBy("tried").orderBy("n", "value")
     looked_at = repeated.withColumn("place", F.row_number().over(smallest_first)).filter(F.col("place") <= GROUPS)
+    groups = (
         rows.select("*", F.inline(tried))
+        .join(F.broadcast(looked_at.select("tried", "value")), ["tried", "value"])
         .groupBy("tried", "value")
-        .agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)])
-        .filter("n > 1")
+        .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)])
     )
     bits = [F.when(F.col(f"min_{c}") == F.col(f"max_{c}"), "1").otherwise("0") for c in reversed(columns)]
     agreed = groups.select("tried", F.concat(*bits).alias("agreed")).distinct()
