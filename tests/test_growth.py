@@ -2,13 +2,18 @@
 
 from collections import Counter
 
+import pytest
+
 from tidemark.operators.frequency import crosstab_cells
 from tidemark.operators.layout import cluster_by_key, partition_profile
 from tidemark.plans import awards, fraud, housing
+from tidemark.session import SPLIT_BYTES
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.tables import award_winners, card_accounts, housing_blocks
 from tidemark.streaming import jobs
 
+SPLITS = "spark.sql.files.maxPartitionBytes"
+
 
 def test_crosstab_with_many_labels_and_with_none(spark):
     many = spark.range(12_000).selectExpr("id % 2 as a", "id as b")
@@ -55,3 +60,16 @@ def test_quality_reports_of_empty_tables_count_no_rows(spark, small, scratch):
     award_winners(spark, small).limit(0).write.parquet(f"{scratch}/award_winners.parquet")
     assert {r.rows_raw for r in fraud.quality_report(spark, scratch).collect()} == {0}
     assert awards.quality_report(spark, scratch).first().rows_raw == 0
+
+
+@pytest.mark.parametrize(
+    "job", [fraud.dedup]
+)
+def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
+    spark.conf.set(SPLITS, "128MB")
+    job(spark, small)
+    assert spark.conf.get(SPLITS) == str(SPLIT_BYTES)
+    spark.conf.set(SPLITS, "1m")
+    job(spark, small)
+    assert spark.conf.get(SPLITS) == "1m"
+    spark.conf.unset(SPLITS)
