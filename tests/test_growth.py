@@ -63,7 +63,7 @@ def test_quality_reports_of_empty_tables_count_no_rows(spark, small, scratch):
 
 
 @pytest.mark.parametrize(
-    "job", [fraud.dedup, fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates]
+    "job", [fraud.dedup, fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring]
 )
 def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
     spark.conf.set(SPLITS, "128MB")
