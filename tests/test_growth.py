@@ -1,5 +1,6 @@
 """Jobs that must not change their behaviour as tables grow."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -73,3 +74,13 @@ def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
     job(spark, small)
     assert spark.conf.get(SPLITS) == "1m"
     spark.conf.unset(SPLITS)
+
+
+@pytest.mark.parametrize("job", [fraud.describe_measures])
+def test_rows_without_repeats_are_dealt_to_more_tasks_in_a_larger_table(spark, small, scratch, job):
+    card_accounts(spark, small).repartition(20).write.parquet(f"{scratch}/card_accounts.parquet")
+    spark.conf.set(SPLITS, "1m")  # every file is a split
+    plan = job(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(.*custID.*, (\d+)\)", plan)) == {"20"}
+    spark.conf.unset(SPLITS)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

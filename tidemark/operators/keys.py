@@ -5,8 +5,9 @@ All audits start from one grouping of the table by every column, which
 yields each distinct row once with its number of copies.  Partial
 aggregation on every partition collapses copies before the shuffle, so a
 row repeated millions of times costs one shuffled record per task, not one
-per copy; counts over rows are then sums of copies.  Tables are read in small
-splits, so that the distinct rows of a task fit its memory at any table size.
+per copy; counts over rows are then sums of copies.  The number of tasks grows
+with the table, before and after the shuffle, so that the distinct rows of a
+task fit its memory at any table size.
 """
 
 from __future__ import annotations
@@ -17,19 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
-from tidemark.session import in_small_splits
+from tidemark.session import in_small_tasks
 
 COPIES = "_copies"
 
 
 def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
     """Each distinct row once, with column ``_copies`` holding its count."""
-    return in_small_splits(df).groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+    return in_small_tasks(df).groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keep one copy of each distinct row; rows sharing a key but differing stay."""
-    return in_small_splits(df).dropDuplicates()
+    return in_small_tasks(df).dropDuplicates()
 
 
 def key_audit(df: DataFrame, key: str) -> DataFrame:
