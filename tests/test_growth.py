@@ -76,7 +76,7 @@ def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
     spark.conf.unset(SPLITS)
 
 
-@pytest.mark.parametrize("job", [fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates])
+@pytest.mark.parametrize("job", [fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring])
 def test_rows_without_repeats_are_dealt_to_more_tasks_in_a_larger_table(spark, small, scratch, job):
     card_accounts(spark, small).repartition(20).write.parquet(f"{scratch}/card_accounts.parquet")
     spark.conf.set(SPLITS, "1m")  # every file is a split
