@@ -1,5 +1,7 @@
 """Session views, sort order, and the shape of the physical plans."""
 
+import re
+
 import pytest
 
 from tidemark.plans import awards, fraud, housing, views
@@ -85,3 +87,10 @@ def test_grouping_by_state_pre_aggregates(spark, small):
 def test_sort_spreads_ties(spark, small):
     plan = _plan(housing.sorted_by_bedrooms(spark, small))
     assert "rangepartitioning(total_bedrooms" in plan and "_row" in plan
+
+
+def test_similar_names_meet_in_one_shuffle_without_their_texts(spark, small):
+    plan = _plan(awards.similar_persons(spark, small))
+    assert plan.count("Exchange hashpartitioning(key") == 1
+    sent = plan.split("Exchange hashpartitioning(key")[1].split("\n")[1]
+    assert re.search(r"Project \[xxhash64\(form#\d+, 42\) AS id_a#\d+L, key#\d+L\]", sent)

Shuffle hashes instead of names in award_similar_persons

Symptom: The search for similar names shuffled many times what it read.
Evidence: Each name was sent with its text once for each of its characters, and a self-join read these rows twice. Over 400,000 award rows 181 MB were written to shuffles and 346 MB read, with up to 151 MB of memory in a task.
Fix: Only the hash of a name is sent, and names that meet are collected in one pass over the shuffled rows. The texts are looked up for the pairs found, which are the same as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 404 s, shuffle 2.20 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1634 -> 1160 s, shuffle 12.39 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.18 GB, longest task 67 -> 26 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 484 -> 374 s, shuffle 2.20 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -2,13 +2,14 @@
 
 A slip inserts, removes or replaces one character or swaps two neighbours.  Two texts
 that are one slip apart become equal when the right character is left out of one or
-both.  So texts are joined on hashes of themselves with each character left out, and
-only those that meet are compared.
+both.  So texts meet on hashes of themselves with each character left out, and only
+those that meet are compared.  A text is shuffled once for each of its characters, so
+its own hash stands for it there; the texts are looked up for the pairs found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
@@ -40,25 +41,33 @@ def similar_values(df: DataFrame, column: str) -> DataFrame:
     Every such pair is found, each once; nulls are like nothing.
     """
     counted = df.filter(col_of(column).isNotNull()).groupBy(col_of(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    values = stored(counted.withColumn("form", folded(F.col("value"))), "distinct_texts")
-    forms = values.select("form").distinct()
+    own_hash = F.xxhash64("form")
+    values = stored(counted.withColumn("form", folded(F.col("value"))), "distinct_texts").withColumn("id", own_hash)
     shorter = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("form"), F.lit(1))),
         lambda k: F.xxhash64(F.concat(F.substring("form", F.lit(1), k - 1), F.substring("form", k + 1, F.length("form")))),
     )
-    keys = forms.select("form", F.explode(F.array_distinct(F.array_append(shorter, F.xxhash64("form")))).alias("key"))
+    forms = values.select("form").distinct()
+    keys = forms.select(own_hash.alias("id_a"), F.explode(F.array_distinct(F.array_append(shorter, own_hash))).alias("key"))
     near = (
-        keys.withColumnRenamed("form", "form_a")
-        .join(keys.withColumnRenamed("form", "form_b"), "key")
-        .filter("form_a < form_b")
-        .select("form_a", "form_b")
+        keys.withColumn("met", F.collect_list("id_a").over(Window.partitionBy("key")))
+        .filter(F.size("met") > 1)
+        .select("id_a", F.explode("met").alias("id_b"))
+        .filter("id_a < id_b")
         .distinct()
-        .filter(one_slip(F.col("form_a"), F.col("form_b")))
-        .withColumn("slips", F.lit(1))
     )
+    respelled = values.groupBy("id").agg(F.count(F.lit(1)).alias("spellings")).filter("spellings > 1")
+    same = respelled.select(F.col("id").alias("id_a"), F.col("id").alias("id_b"))
     first, second = (values.select(*[F.col(c).alias(f"{c}_{side}") for c in values.columns]) for side in "ab")
-    same = first.join(second, F.col("form_a") == F.col("form_b")).filter("value_a < value_b").withColumn("slips", F.lit(0))
-    pairs = near.join(first, "form_a").join(second, "form_b").unionByName(same)
+    form_a, form_b = F.col("form_a"), F.col("form_b")
+    pairs = (
+        near.unionByName(same)
+        .join(first, "id_a")
+        .join(second, "id_b")
+        .filter("id_a < id_b or value_a < value_b")
+        .withColumn("slips", F.when(form_a == form_b, F.lit(0)).when(one_slip(form_a, form_b), F.lit(1)))
+        .filter("slips is not null")
+    )
     in_order = F.col("value_a") < F.col("value_b")
 
     def ordered(name: str) -> list[Column]:
