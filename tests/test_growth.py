@@ -64,7 +64,8 @@ def test_quality_reports_of_empty_tables_count_no_rows(spark, small, scratch):
 
 
 @pytest.mark.parametrize(
-    "job", [fraud.dedup, fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring]
+    "job",
+    [fraud.dedup, fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring, fraud.state_scorecard],
 )
 def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
     spark.conf.set(SPLITS, "128MB")
@@ -76,7 +77,9 @@ def test_tasks_that_drop_repeated_rows_read_small_splits(spark, small, job):
     spark.conf.unset(SPLITS)
 
 
-@pytest.mark.parametrize("job", [fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring])
+@pytest.mark.parametrize(
+    "job", [fraud.describe_measures, fraud.null_fractions, fraud.per_column_aggregates, fraud.risk_scoring, fraud.state_scorecard]
+)
 def test_rows_without_repeats_are_dealt_to_more_tasks_in_a_larger_table(spark, small, scratch, job):
     card_accounts(spark, small).repartition(20).write.parquet(f"{scratch}/card_accounts.parquet")
     spark.conf.set(SPLITS, "1m")  # every file is a split
@@ -84,3 +87,12 @@ def test_rows_without_repeats_are_dealt_to_more_tasks_in_a_larger_table(spark, s
     assert set(re.findall(r"hashpartitioning\(.*custID.*, (\d+)\)", plan)) == {"20"}
     spark.conf.unset(SPLITS)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_accounts_of_the_state_scorecard_are_merged_into_small_tasks_only(spark, small):
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for before, after in (("64MB", str(SPLIT_BYTES)), ("1m", "1m")):
+        spark.conf.set(merged, before)
+        fraud.state_scorecard(spark, small)
+        assert spark.conf.get(merged) == after
+    spark.conf.unset(merged)

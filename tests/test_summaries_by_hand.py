@@ -131,6 +131,14 @@ def accounts(spark, scratch):
     return scratch
 
 
+def test_state_scorecard_with_missing_values(spark, scratch):
+    rows = [(None, 1, 10, 1), (None, 1, 10, 1), (None, None, None, 0), (7, None, None, None), (7, None, 3, 0), (0, 1, 2, 0)]
+    names = ("state", "custID", "balance", "fraudRisk")
+    save(spark, scratch, "card_accounts", CARD_ACCOUNTS, [dict(zip(names, row, strict=True)) for row in rows])
+    got = {tuple(r) for r in fraud.state_scorecard(spark, scratch).collect()}
+    assert got == {(None, 3, 1, 10, 10, 10.0, 2 / 3, 2), (7, 2, 0, 3, 3, 3.0, 0.0, 0), (0, 1, 1, 2, 2, 2.0, 0.0, 0)}
+
+
 def test_account_segments(spark, accounts):
     def got(job):
         return {tuple(r) for r in job(spark, accounts).collect()}

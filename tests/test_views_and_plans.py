@@ -82,6 +82,8 @@ def test_wide_crosstab_is_one_aggregate_shuffle(spark, small):
 def test_grouping_by_state_pre_aggregates(spark, small):
     plan = _plan(fraud.state_scorecard(spark, small))
     assert "partial_count" in plan and "partial_min" in plan
+    per_account = re.findall(r"HashAggregate\(keys=\[\w*state#\w+, custID#\w+\], functions=\[(.*?)\]", plan)
+    assert per_account and not any(per_account)
 
 
 def test_sort_spreads_ties(spark, small):

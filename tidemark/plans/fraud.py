Count accounts apart from other figures in fraud_state_scorecard

Symptom: The scorecard spilled to disk on large account tables.
Evidence: To count distinct accounts Spark groups by state and account, and each of these groups also kept eight sums and extremes. Over 60 million accounts, with a 3 GB heap for 6 task slots, 2,258 MB were spilled, 1,197 MB shuffled and 466 CPU seconds used.
Fix: The distinct accounts are counted from state and id alone, in tasks whose size does not grow with the table, and the other figures in a scan of their own. The two small results are joined by state.
Effect: at 1 GB of input CPU 454 -> 252 s, shuffle 1.25 -> 0.51 GB, spill 1.21 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 1651 -> 869 s, shuffle 7.64 -> 3.08 GB, spill 6.36 -> 0.00 GB, read 2.57 -> 2.83 GB, longest task 26 -> 3 s, peak JVM execution memory of a task 872 -> 168 MB; with hot keys, at 1 GB of input CPU 498 -> 230 s, shuffle 1.20 -> 0.51 GB, spill 1.17 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 33 -> 3 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -41,7 +41,7 @@ from tidemark.operators.sampling import bernoulli_sample, keyed_sample
 from tidemark.operators.scoring import fit_outcome_model, keyed_test_rows, score_rows
 from tidemark.operators.segments import with_segment
 from tidemark.operators.sketches import distinct_sketches, distinct_with_subtotals
-from tidemark.session import run_dir, stored, view_name
+from tidemark.session import in_small_merges, in_small_tasks, run_dir, stored, view_name
 from tidemark.sources.catalog import register_view, save_table
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import CARD_ACCOUNTS
@@ -211,17 +211,25 @@ def risk_frequency_sql(spark: SparkSession, folder: str, column: str = "fraudRis
 
 
 def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per state: rows, distinct accounts, balance extremes and mean, fraud rate and count."""
+    """Per state: rows, distinct accounts, balance extremes and mean, fraud rate and count.
+
+    A distinct count keeps nearly every row of a task in memory, so it is taken apart
+    from the other figures, which would be kept for each account there.
+    """
     df = card_accounts(spark, folder)
-    return df.groupBy("state").agg(
+    ids = in_small_merges(in_small_tasks(df)).select(F.col("state").alias("customer_state"), KEY)
+    customers = ids.groupBy("customer_state").agg(F.count_distinct(KEY).alias("customers"))
+    figures = df.groupBy("state").agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.count_distinct(KEY).alias("customers"),
         F.min("balance").alias("min_balance"),
         F.max("balance").alias("max_balance"),
         F.avg("balance").alias("mean_balance"),
         F.avg("fraudRisk").alias("fraud_rate"),
         F.count_if(F.col("fraudRisk") == 1).alias("frauds"),
     )
+    return figures.join(customers, F.col("state").eqNullSafe(F.col("customer_state"))).select(
+        "state", "accounts", "customers", "min_balance", "max_balance", "mean_balance", "fraud_rate", "frauds"
+    )
 
 
 def high_balance_states(spark: SparkSession, folder: str, threshold: float = 4115) -> DataFrame:

@@ -69,12 +69,25 @@ def in_small_splits(df: DataFrame) -> DataFrame:
     far more memory than the compressed file.  Spark reads the setting when a lazy
     result runs, so it stays.  A smaller limit set by the caller stays too.
     """
-    setting = "spark.sql.files.maxPartitionBytes"
-    spark = df.sparkSession
+    _limit_size(df.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return df
+
+
+def in_small_merges(df: DataFrame) -> DataFrame:
+    """``df`` itself, after limiting what adaptive execution merges into one task to ``SPLIT_BYTES``.
+
+    Narrow rows are small in a shuffle but not in the memory of a task that groups
+    them, so a merged partition of Spark's usual size holds too many.
+    """
+    _limit_size(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return df
+
+
+def _limit_size(spark: SparkSession, setting: str) -> None:
+    """Lower a size among the session's settings to ``SPLIT_BYTES``; a smaller one stays."""
     size, unit = re.fullmatch(r"(\d+)([a-z]?)[a-z]*", spark.conf.get(setting).strip().lower()).groups()
     if int(size) * 1024 ** "bkmgtp".index(unit or "b") > SPLIT_BYTES:
         spark.conf.set(setting, str(SPLIT_BYTES))
-    return df
 
 
 def in_small_tasks(table: DataFrame) -> DataFrame:
