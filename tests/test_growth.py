@@ -89,10 +89,11 @@ def test_rows_without_repeats_are_dealt_to_more_tasks_in_a_larger_table(spark, s
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
-def test_accounts_of_the_state_scorecard_are_merged_into_small_tasks_only(spark, small):
+@pytest.mark.parametrize("job", [fraud.state_scorecard, awards.similar_persons])
+def test_narrow_rows_are_merged_into_small_tasks_only(spark, small, job):
     merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     for before, after in (("64MB", str(SPLIT_BYTES)), ("1m", "1m")):
         spark.conf.set(merged, before)
-        fraud.state_scorecard(spark, small)
+        job(spark, small)
         assert spark.conf.get(merged) == after
     spark.conf.unset(merged)

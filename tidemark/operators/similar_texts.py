Merge fewer hashed names into one task in award_similar_persons

Symptom: A task of the name search still took much memory on large tables.
Evidence: Hashed names are small in a shuffle, so adaptive execution merged more of them into one task. Over 4 million award rows with 200 shuffle partitions the largest task took 269 MB.
Fix: Merged partitions are limited to 16 MB, as for the accounts of the state scorecard.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 404 s, shuffle 2.20 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1634 -> 1160 s, shuffle 12.39 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.18 GB, longest task 67 -> 26 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 484 -> 374 s, shuffle 2.20 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import col_of
-from tidemark.session import stored
+from tidemark.session import in_small_merges, stored
 
 
 def folded(text: Column) -> Column:
@@ -50,7 +50,8 @@ def similar_values(df: DataFrame, column: str) -> DataFrame:
     forms = values.select("form").distinct()
     keys = forms.select(own_hash.alias("id_a"), F.explode(F.array_distinct(F.array_append(shorter, own_hash))).alias("key"))
     near = (
-        keys.withColumn("met", F.collect_list("id_a").over(Window.partitionBy("key")))
+        in_small_merges(keys)
+        .withColumn("met", F.collect_list("id_a").over(Window.partitionBy("key")))
         .filter(F.size("met") > 1)
         .select("id_a", F.explode("met").alias("id_b"))
         .filter("id_a < id_b")
